@@ -1,7 +1,7 @@
 """Learned review sentiment and customer segments.
 
-Sentiment: a Spark ML pipeline (hashed word and word-pair counts, TF-IDF,
-logistic regression) trained on human labels.  Training, scoring and
+Sentiment: a Spark ML pipeline (word presence over a learned vocabulary,
+multinomial naive Bayes) trained on human labels.  Training, scoring and
 evaluation are distributed Spark jobs; the model is saved with Spark ML's
 writer so that it can score later deliveries.
 
@@ -15,8 +15,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from patronage.sources.tables import read_table
 
 HOLDOUT_SHARE = 0.2
 SPLIT_SEED = 20_240_101
-HASH_FEATURES = 1 << 18
+VOCABULARY = 1 << 18
 
 
 @dataclass
@@ -44,24 +44,19 @@ def _with_words(reviews: DataFrame) -> DataFrame:
 
 
 def sentiment_pipeline() -> Pipeline:
-    """Word and word-pair counts hashed into a fixed space, TF-IDF weighted, logistic regression."""
+    """Which words a review uses (a bounded vocabulary of words seen in at least two
+    labeled reviews), fed to a multinomial naive Bayes classifier.
+
+    Both stages fit with a single distributed pass each: the vocabulary from
+    partially aggregated word counts, the classifier from per-class word
+    totals.  The model keeps at most ``VOCABULARY`` words whatever the data size.
+    """
     return Pipeline(stages=[
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(inputCol="words", outputCol="tf_words", numFeatures=HASH_FEATURES),
-        HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=HASH_FEATURES),
-        _assemble(),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.02,
-                           elasticNetParam=0.0),
+        CountVectorizer(inputCol="words", outputCol="features", minDF=2, vocabSize=VOCABULARY, binary=True),
+        NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
     ])
 
 
-def _assemble():
-    from pyspark.ml.feature import VectorAssembler
-
-    return VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="tf")
-
-
 def train_sentiment(spark: SparkSession, feed: DataFrame, labels: DataFrame, model_path: str) -> SentimentResult:
     """Train on four fifths of the labels, report held-out accuracy, score every review.
 

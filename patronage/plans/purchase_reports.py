@@ -143,3 +143,101 @@ def approx_top_products_by_lines_report(spark: SparkSession, data_dir: str, k: i
         .groupBy("stock_code").agg(F.count(F.lit(1)).alias("lines"))
     )
     return counts.orderBy(F.col("lines").desc(), F.col("stock_code")).limit(k)
+
+
+# DuckDB statements stating the exact answer of the reports above, over the
+# tables registered as views under their own names.  Tests compare the Spark
+# jobs with them.
+
+_LINE_AMOUNT_SQL = "CAST(quantity AS FLOAT) * CAST(CAST(unit_price AS DOUBLE) AS FLOAT)"
+_COUNTRY_KEY_SQL = "upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g'))"
+
+SPEND_PER_CUSTOMER_SQL = f"""
+SELECT customer_id, SUM({_LINE_AMOUNT_SQL}) AS amount_spent
+FROM invoice_lines GROUP BY customer_id
+"""
+
+SPEND_PER_CUSTOMER_COUNTRY_SQL = f"""
+SELECT customer_id, {_COUNTRY_KEY_SQL} AS country_key, COUNT(*) AS lines,
+       SUM({_LINE_AMOUNT_SQL}) AS amount_spent
+FROM invoice_lines GROUP BY 1, 2
+"""
+
+MONTHLY_SPEND_SQL = f"""
+SELECT strftime(invoice_date, '%Y-%m') AS month, COUNT(*) AS lines,
+       COUNT(DISTINCT invoice_number) AS invoices, COUNT(DISTINCT customer_id) AS customers,
+       SUM({_LINE_AMOUNT_SQL}) AS amount
+FROM invoice_lines GROUP BY 1
+"""
+
+TOP_CUSTOMERS_BY_SPEND_SQL = f"""
+WITH spend AS (
+  SELECT customer_id, SUM({_LINE_AMOUNT_SQL}) AS amount_spent FROM invoice_lines GROUP BY 1
+), ranked AS (
+  SELECT customer_id, amount_spent, CAST(RANK() OVER (ORDER BY amount_spent DESC) AS INTEGER) AS spend_rank
+  FROM spend WHERE customer_id IS NOT NULL AND amount_spent IS NOT NULL
+)
+SELECT * FROM ranked WHERE spend_rank <= 100
+"""
+
+CUSTOMER_RETURNS_SQL = f"""
+SELECT customer_id,
+       COUNT(*) FILTER (WHERE quantity < 0) AS return_lines,
+       -SUM(CAST(quantity AS BIGINT)) FILTER (WHERE quantity < 0) AS returned_units,
+       -SUM({_LINE_AMOUNT_SQL}) FILTER (WHERE quantity < 0) AS returned_amount,
+       COUNT(DISTINCT invoice_number) FILTER (WHERE starts_with(invoice_number, 'C')) AS cancelled_invoices
+FROM invoice_lines WHERE customer_id IS NOT NULL
+GROUP BY customer_id HAVING COUNT(*) FILTER (WHERE quantity < 0) > 0
+"""
+
+INVOICE_TOTALS_SQL = f"""
+SELECT invoice_number, COUNT(*) AS lines, SUM(CAST(quantity AS BIGINT)) AS units,
+       SUM({_LINE_AMOUNT_SQL}) AS amount, MIN(customer_id) AS customer_id, MIN(invoice_date) AS invoice_date
+FROM invoice_lines GROUP BY invoice_number
+"""
+
+PRODUCT_REVENUE_SQL = f"""
+SELECT stock_code, COUNT(*) AS lines, SUM(CAST(quantity AS BIGINT)) AS units, SUM({_LINE_AMOUNT_SQL}) AS amount,
+       COUNT(DISTINCT invoice_number) AS invoices, COUNT(DISTINCT customer_id) AS customers
+FROM invoice_lines GROUP BY stock_code
+"""
+
+COUNTRY_REVENUE_ROLLUP_SQL = f"""
+WITH l AS (
+  SELECT {_COUNTRY_KEY_SQL} AS country_key, strftime(invoice_date, '%Y-%m') AS month,
+         {_LINE_AMOUNT_SQL} AS amt
+  FROM invoice_lines
+)
+SELECT 0 AS grouping_level, country_key, month, COUNT(*) AS lines, SUM(amt) AS amount FROM l GROUP BY 2, 3
+UNION ALL
+SELECT 1, country_key, NULL, COUNT(*), SUM(amt) FROM l GROUP BY 2
+UNION ALL
+SELECT 2, NULL, NULL, COUNT(*), SUM(amt) FROM l
+"""
+
+CUSTOMER_PURCHASE_SPAN_SQL = """
+SELECT customer_id, MIN(invoice_date) AS first_purchase, MAX(invoice_date) AS last_purchase,
+       COUNT(DISTINCT CAST(invoice_date AS DATE)) AS active_days, COUNT(DISTINCT invoice_number) AS invoices
+FROM invoice_lines WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+CUSTOMER_SPEND_RANK_IN_COUNTRY_SQL = f"""
+WITH s AS (
+  SELECT customer_id, {_COUNTRY_KEY_SQL} AS country_key, SUM({_LINE_AMOUNT_SQL}) AS amount_spent
+  FROM invoice_lines GROUP BY 1, 2
+)
+SELECT country_key, customer_id, amount_spent,
+       CAST(RANK() OVER (PARTITION BY country_key ORDER BY amount_spent DESC) AS INTEGER) AS country_rank
+FROM s WHERE customer_id IS NOT NULL AND amount_spent IS NOT NULL
+"""
+
+PURCHASE_LINE_AMOUNT_SQL = f"""
+SELECT invoice_number, stock_code, customer_id, quantity, unit_price, {_LINE_AMOUNT_SQL} AS line_amount
+FROM invoice_lines
+"""
+
+INVOICE_LINE_DEDUP_SQL = """
+SELECT invoice_number, stock_code, detail, quantity, invoice_date, unit_price, customer_id, country,
+       COUNT(*) AS copies
+FROM invoice_lines GROUP BY ALL
+"""

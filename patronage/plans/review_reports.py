@@ -157,3 +157,150 @@ def keyword_rule_agreement_with_labels_report(spark: SparkSession, data_dir: str
         F.avg(F.when(F.col("positive_review") == 1, F.col("positive").cast("double"))).alias("precision"),
         F.avg(F.when(F.col("positive") == 1, F.col("positive_review").cast("double"))).alias("recall"),
     )
+
+
+# DuckDB statements stating the exact answer of the reports above, over the
+# tables registered as views under their own names.  Tests compare the Spark
+# jobs with them.
+
+_STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+_TOKENS_SQL = "regexp_extract_all(lower(review_str), '[a-z0-9_]+')"
+_FLAG_SQL = f"CASE WHEN list_contains({_TOKENS_SQL}, 'good') THEN 1 ELSE 0 END"
+_CUSTOMER_KEY_SQL = (
+    "CASE WHEN regexp_full_match(regexp_replace(regexp_replace(cid, '^\\s+|\\s+$', '', 'g'), '\\.[0-9]*$', ''),"
+    " '[+-]?[0-9]+') THEN TRY_CAST(regexp_replace(regexp_replace(cid, '^\\s+|\\s+$', '', 'g'),"
+    " '\\.[0-9]*$', '') AS INTEGER) END"
+)
+
+REVIEW_TOKENS_SQL = f"SELECT review_id, {_TOKENS_SQL} AS tokens FROM review_feed"
+
+REVIEW_TOKENS_WITHOUT_STOP_WORDS_SQL = f"""
+SELECT review_id, list_filter({_TOKENS_SQL}, lambda t: NOT list_contains({_STOP_LIST_SQL}, t)) AS tokens
+FROM review_feed
+"""
+
+REVIEW_TOKENS_CUSTOM_STOP_WORDS_SQL = f"""
+WITH stops AS (
+  SELECT list(DISTINCT lower(regexp_replace(word, '^\\s+|\\s+$', '', 'g'))) AS words
+  FROM word_lists WHERE list_name = 'stop'
+)
+SELECT review_id, list_filter({_TOKENS_SQL}, lambda t: NOT list_contains(stops.words, t)) AS tokens
+FROM review_feed, stops
+"""
+
+REVIEW_KEYWORD_LIST_FLAG_SQL = f"""
+WITH kw AS (
+  SELECT list(DISTINCT lower(regexp_replace(word, '^\\s+|\\s+$', '', 'g'))) AS words
+  FROM word_lists WHERE list_name = 'keyword'
+)
+SELECT review_id, cid,
+       CASE WHEN len(list_filter(list_filter({_TOKENS_SQL}, lambda t: NOT list_contains({_STOP_LIST_SQL}, t)),
+                                 lambda t: list_contains(kw.words, t))) > 0 THEN 1 ELSE 0 END AS positive_review
+FROM review_feed, kw
+"""
+
+REVIEW_SCORE_PER_CID_SQL = f"""
+SELECT cid, COUNT(cid) AS review_count, CAST(SUM({_FLAG_SQL}) AS BIGINT) AS review_score
+FROM review_feed GROUP BY cid
+"""
+
+REVIEW_FEED_DEDUP_SQL = """
+SELECT review_id,
+       arg_min_null(cid, (delivered_at, cid IS NOT NULL, cid, review_str IS NOT NULL, review_str)) AS cid,
+       arg_min_null(review_str, (delivered_at, cid IS NOT NULL, cid, review_str IS NOT NULL, review_str)) AS review_str,
+       MIN(delivered_at) AS delivered_at,
+       COUNT(*) AS deliveries
+FROM review_feed GROUP BY review_id
+"""
+
+REVIEW_TOKEN_COUNTS_SQL = f"""
+WITH t AS (
+  SELECT list_filter({_TOKENS_SQL}, lambda x: NOT list_contains({_STOP_LIST_SQL}, x)) AS toks FROM review_feed
+), every AS (SELECT unnest(toks) AS token FROM t),
+   once AS (SELECT unnest(list_distinct(toks)) AS token FROM t)
+SELECT e.token, e.occurrences, o.reviews
+FROM (SELECT token, COUNT(*) AS occurrences FROM every GROUP BY 1) e
+JOIN (SELECT token, COUNT(*) AS reviews FROM once GROUP BY 1) o USING (token)
+"""
+
+POSITIVE_REVIEW_SHARE_BY_MONTH_SQL = f"""
+SELECT strftime(delivered_at, '%Y-%m') AS month, COUNT(*) AS reviews,
+       CAST(SUM({_FLAG_SQL}) AS BIGINT) AS positive,
+       SUM({_FLAG_SQL}) / COUNT(*) AS positive_share
+FROM review_feed GROUP BY 1
+"""
+
+CID_CUSTOMER_MATCH_SQL = f"""
+WITH c AS (SELECT cid, COUNT(*) AS reviews, {_CUSTOMER_KEY_SQL} AS customer_id FROM review_feed GROUP BY cid)
+SELECT cid, customer_id,
+       customer_id IS NOT NULL AND customer_id IN (SELECT customer_id FROM invoice_lines WHERE customer_id IS NOT NULL)
+         AS has_purchases,
+       reviews
+FROM c
+"""
+
+REVIEWERS_WITHOUT_PURCHASES_SQL = f"""
+SELECT {_CUSTOMER_KEY_SQL} AS customer_id, COUNT(*) AS reviews, CAST(SUM({_FLAG_SQL}) AS BIGINT) AS positive
+FROM review_feed
+WHERE {_CUSTOMER_KEY_SQL} IS NOT NULL
+  AND {_CUSTOMER_KEY_SQL} NOT IN (SELECT customer_id FROM invoice_lines WHERE customer_id IS NOT NULL)
+GROUP BY 1
+"""
+
+BUYERS_WITHOUT_REVIEWS_SQL = """
+SELECT customer_id, COUNT(*) AS lines,
+       SUM(CAST(quantity AS FLOAT) * CAST(CAST(unit_price AS DOUBLE) AS FLOAT)) AS amount_spent
+FROM invoice_lines
+WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT k FROM (SELECT {key} AS k FROM review_feed) WHERE k IS NOT NULL)
+GROUP BY customer_id
+""".replace("{key}", _CUSTOMER_KEY_SQL)
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH p AS (
+  SELECT customer_id, COUNT(*) AS lines,
+         SUM(CAST(quantity AS FLOAT) * CAST(CAST(unit_price AS DOUBLE) AS FLOAT)) AS amount_spent,
+         MIN(invoice_date) AS first_purchase, MAX(invoice_date) AS last_purchase
+  FROM invoice_lines WHERE customer_id IS NOT NULL GROUP BY 1
+), r AS (
+  SELECT {_CUSTOMER_KEY_SQL} AS customer_id, COUNT(*) AS reviews, CAST(SUM({_FLAG_SQL}) AS BIGINT) AS positive_reviews
+  FROM review_feed WHERE {_CUSTOMER_KEY_SQL} IS NOT NULL GROUP BY 1
+)
+SELECT COALESCE(p.customer_id, r.customer_id) AS customer_id, COALESCE(lines, 0) AS lines, amount_spent,
+       first_purchase, last_purchase, COALESCE(reviews, 0) AS reviews, COALESCE(positive_reviews, 0) AS positive_reviews
+FROM p FULL OUTER JOIN r ON p.customer_id = r.customer_id
+"""
+
+REVIEW_CID_ISSUES_SQL = f"""
+WITH k AS (
+  SELECT cid, regexp_replace(cid, '^\\s+|\\s+$', '', 'g') AS trimmed, {_CUSTOMER_KEY_SQL} AS customer_id
+  FROM review_feed
+), tagged AS (
+  SELECT cid, CASE
+    WHEN cid IS NULL THEN 'null'
+    WHEN trimmed = '' THEN 'empty'
+    WHEN customer_id IS NULL THEN 'non_numeric'
+    WHEN trimmed <> cid THEN 'padded'
+    WHEN regexp_matches(trimmed, '\\.[0-9]*$') THEN 'decimal_form'
+    WHEN starts_with(regexp_replace(trimmed, '^[+-]', ''), '0') THEN 'leading_zeros'
+    WHEN customer_id NOT IN (SELECT customer_id FROM invoice_lines WHERE customer_id IS NOT NULL) THEN 'no_purchases'
+    ELSE 'ok' END AS issue
+  FROM k
+)
+SELECT issue, COUNT(*) AS reviews, COUNT(DISTINCT cid) AS distinct_cids FROM tagged GROUP BY issue
+"""
+
+KEYWORD_RULE_AGREEMENT_WITH_LABELS_SQL = f"""
+WITH first AS (
+  SELECT review_id, arg_min_null(review_str, (delivered_at, cid IS NOT NULL, cid, review_str IS NOT NULL, review_str)) AS review_str
+  FROM review_feed GROUP BY review_id
+), j AS (
+  SELECT l.positive, {_FLAG_SQL} AS flag FROM review_labels l JOIN first f USING (review_id)
+)
+SELECT COUNT(*) AS labeled, AVG(CAST(flag = positive AS DOUBLE)) AS accuracy,
+       AVG(CAST(positive AS DOUBLE)) FILTER (WHERE flag = 1) AS precision,
+       AVG(CAST(flag AS DOUBLE)) FILTER (WHERE positive = 1) AS recall
+FROM j
+"""
+
+CLASSIFIED_MOVIE_REVIEW_SQL = f"SELECT cid, {_FLAG_SQL} AS positive_review FROM review_feed"
