@@ -55,14 +55,16 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 def read_parquet_globs(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
     """Read only the Parquet files under ``root`` matching any of ``patterns``.
 
-    The patterns are Hadoop globs relative to ``root``.  Spark expands them
-    into one file index keyed by path, so a file matched by several patterns
-    is read once; nothing outside the matches is listed or read.
+    The patterns are Hadoop globs relative to ``root``.  The matching files
+    are listed first (file metadata only, through the ``binaryFile`` source
+    without its content column), so a file matched by several patterns is
+    read once; nothing outside the matches is read.
     """
     if not patterns:
         raise ValueError("give at least one pattern")
-    paths = [f"{root.rstrip('/')}/{p.lstrip('/')}" for p in patterns]
-    return spark.read.parquet(*paths)
+    globs = [f"{root.rstrip('/')}/{p.lstrip('/')}" for p in patterns]
+    listed = spark.read.format("binaryFile").load(globs).select("path").distinct().collect()
+    return spark.read.parquet(*sorted(r["path"] for r in listed))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "error", null_value: str | None = STAGING_NULL) -> None:
