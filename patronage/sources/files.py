@@ -84,13 +84,15 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
     )
 
 
-def read_csv_header(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv_header(spark: SparkSession, path: str, multiline: bool = True,
+                    null_value: str | None = None) -> DataFrame:
     """Read CSV naming columns from the header, every value as text.
 
-    Empty fields, quoted or not, come back as NULL.
+    Without a ``null_value`` marker, empty fields, quoted or not, come back
+    as NULL; with one, only the marker is NULL and ``""`` stays empty.
     """
     return (
-        spark.read.options(**_csv_dialect(None))
+        spark.read.options(**_csv_dialect(null_value))
         .option("inferSchema", "false")
         .option("multiLine", str(multiline).lower())
         .csv(path)
