@@ -92,14 +92,21 @@ def cid_customer_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_cid_issues_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review rows counted by the first problem of their customer key."""
+    """Review rows counted by the first problem of their customer key.
+
+    Rows are first counted per raw key, so the join with the buyers sees one
+    row per distinct key however many reviews a customer wrote.
+    """
     buyers = P.known_customers(_lines(spark, data_dir)).withColumn("_buyer", F.lit(True))
-    keyed = _feed(spark, data_dir).select("cid").withColumn("customer_id", customer_key(F.col("cid")))
-    tagged = keyed.join(buyers, "customer_id", "left").withColumn(
+    per_cid = (
+        _feed(spark, data_dir).groupBy("cid").agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("customer_id", customer_key(F.col("cid")))
+    )
+    tagged = per_cid.join(buyers, "customer_id", "left").withColumn(
         "issue", key_issue(F.col("cid"), F.col("_buyer"))
     )
     return tagged.groupBy("issue").agg(
-        F.count(F.lit(1)).alias("reviews"), F.countDistinct("cid").alias("distinct_cids")
+        F.sum("_rows").cast("long").alias("reviews"), F.count("cid").alias("distinct_cids")
     )
 
 
