@@ -43,3 +43,23 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def fresh_name(label: str) -> str:
     """A new catalog-safe identifier for one run's table or namespace."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def scale_settings(input_bytes: int, total_cores: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes`` of
+    input (at least two per core); adaptive execution then coalesces small
+    partitions and splits skewed ones at run time.  Pass the result to
+    ``SparkSession.builder.config(map=...)`` when building a cluster session.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from compare import duck_rows
 from patronage.operators.ranking import rank_desc, top_k
