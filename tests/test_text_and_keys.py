@@ -100,3 +100,19 @@ def test_line_amount_is_float32_product(spark):
     got = [r[0] for r in df.select(line_amount(F.col("q"), F.col("p")).cast("double")).collect()]
     assert got[0] == pytest.approx(15.299999237060547, abs=0)
     assert got[1] == -2.5 and got[2] is None and got[3] is None and got[4] == 0.0
+
+
+def test_large_word_lists_take_the_join_path_with_the_same_result(spark):
+    from patronage.operators import reviews as R
+
+    feed = spark.createDataFrame(
+        [(1, "The cat and THE dog"), (2, None), (3, ""), (4, "and and cat"), (4, "and and cat")],
+        "review_id long, review_str string",
+    )
+    words = spark.createDataFrame([(" the",), ("AND ",), ("",), ("and",)], "word string")
+    inline = R.review_tokens(feed, R.collect_small_word_list(words))
+    joined = R.remove_joined_words(feed, R.clean_word_frame(words))
+    as_bag = lambda df: sorted((r["review_id"], tuple(r["tokens"]) if r["tokens"] is not None else None)
+                               for r in df.collect())
+    assert as_bag(inline) == as_bag(joined) == [(1, ("cat", "dog")), (2, None), (3, ()), (4, ("cat",)), (4, ("cat",))]
+    assert R.collect_small_word_list(words, limit=1) is None
