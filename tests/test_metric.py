@@ -97,3 +97,14 @@ def test_plan_stays_in_the_jvm_with_three_exchanges(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_metric_diff_statuses(spark):
+    cols = "customer_id int, amount_spent double, review_count bigint, review_score bigint"
+    old = spark.createDataFrame(
+        [(1, 10.0, 2, 1), (2, 5.0, None, None), (3, 7.0, 1, 1), (3, 1.0, 1, 0), (4, 1.0, 1, 1), (None, 9.0, 1, 1)], cols)
+    new = spark.createDataFrame(
+        [(1, 10.0 + 1e-12, 2, 1), (2, 6.0, None, None), (3, 8.0, 2, 1), (5, 2.0, None, None), (None, 1.0, 0, 1)], cols)
+    got = {r["customer_id"]: (r["status"], r["old_rows"], r["new_rows"]) for r in M.metric_diff(old, new).collect()}
+    assert got == {1: ("unchanged", 1, 1), 2: ("changed", 1, 1), 3: ("changed", 2, 1),
+                   4: ("removed", 1, 0), 5: ("added", 0, 1)}
