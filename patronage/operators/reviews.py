@@ -59,9 +59,10 @@ def review_tokens_dropping(feed: DataFrame, words: DataFrame) -> DataFrame:
     """Tokens of each review minus the words of a one-column word DataFrame.
 
     The words are cleaned (trimmed, lowercased, empty dropped, repeats
-    removed).  A list of at most ``max_inline`` words is taken to the driver
-    and becomes a literal hash-set test inside the projection; a larger list
-    is applied with a distributed join instead (see ``remove_joined_words``).
+    removed).  A list of at most ``MAX_INLINE_WORDS`` words is taken to the
+    driver and becomes a literal hash-set test inside the projection; a
+    larger list is applied with a distributed join instead (see
+    ``remove_joined_words``).
     """
     inline = collect_small_word_list(words)
     if inline is not None:
@@ -73,6 +74,7 @@ MAX_INLINE_WORDS = 100_000
 
 
 def clean_word_frame(words: DataFrame) -> DataFrame:
+    """The first column as distinct trimmed, lowercased, non-empty words named ``word``."""
     col = words.columns[0]
     cleaned = F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
     return words.select(cleaned.alias("word")).where(F.col("word") != "").distinct()
@@ -87,7 +89,12 @@ def collect_small_word_list(words: DataFrame, limit: int = MAX_INLINE_WORDS) ->
 
 
 def remove_joined_words(feed: DataFrame, words: DataFrame) -> DataFrame:
-    """Remove words held in a large DataFrame: explode, anti-join, regroup in order."""
+    """Remove words held in a large DataFrame: explode, anti-join, regroup in order.
+
+    Frequent words make the anti-join's partitions uneven; adaptive execution
+    splits skewed partitions of the token side.  Regrouping gathers one
+    review's tokens, bounded by the review's length.
+    """
     rows = feed.select("review_id", "review_str").withColumn("_row", F.monotonically_increasing_id())
     exploded = rows.select("_row", F.posexplode(tokens(F.col("review_str"))).alias("_pos", "word"))
     kept = exploded.join(words, "word", "left_anti")
