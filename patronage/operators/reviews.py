@@ -157,18 +157,20 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 def token_counts(feed: DataFrame) -> DataFrame:
     """Occurrences of each token and the number of reviews holding it, stop words removed.
 
-    Each review contributes ``(token, 1, 0)`` per token and ``(token, 0, 1)``
-    per distinct token; one aggregation sums both, so there is a single
-    shuffle of partially aggregated counts.
+    Each review is tokenized once and contributes ``(token, 1, 0)`` per token
+    and ``(token, 0, 1)`` per distinct token; one aggregation sums both, with
+    partial sums before the single shuffle, so frequent words stay cheap.
     """
     toks = remove_words(tokens(F.col("review_str")), ENGLISH_STOP_WORDS)
+
+    def tagged(words, occurrence: int, review: int):
+        return F.transform(words, lambda w: F.struct(
+            w.alias("token"), F.lit(occurrence).alias("o"), F.lit(review).alias("r")))
+
     base = feed.select(toks.alias("t"))
-    every = base.select(F.explode("t").alias("token"), F.lit(1).alias("o"), F.lit(0).alias("r"))
-    once = base.select(F.explode(F.array_distinct("t")).alias("token"), F.lit(0).alias("o"), F.lit(1).alias("r"))
-    return (
-        every.unionByName(once)
-        .groupBy("token")
-        .agg(F.sum("o").cast("long").alias("occurrences"), F.sum("r").cast("long").alias("reviews"))
+    pairs = base.select(F.inline(F.concat(tagged(F.col("t"), 1, 0), tagged(F.array_distinct("t"), 0, 1))))
+    return pairs.groupBy("token").agg(
+        F.sum("o").cast("long").alias("occurrences"), F.sum("r").cast("long").alias("reviews")
     )
 
 
