@@ -108,3 +108,40 @@ def test_metric_diff_statuses(spark):
     got = {r["customer_id"]: (r["status"], r["old_rows"], r["new_rows"]) for r in M.metric_diff(old, new).collect()}
     assert got == {1: ("unchanged", 1, 1), 2: ("changed", 1, 1), 3: ("changed", 2, 1),
                    4: ("removed", 1, 0), 5: ("added", 0, 1)}
+
+
+def test_result_independent_of_partitioning(spark, sf001):
+    from patronage.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "invoice_lines")
+    feed = read_table(spark, sf001, "review_feed")
+    one = user_behavior_metric(lines.coalesce(1), classify_reviews(feed.coalesce(1)), as_of=AS_OF)
+    many = user_behavior_metric(lines.repartition(13), classify_reviews(feed.repartition(7)), as_of=AS_OF)
+    a, b = _rows(one), _rows(many)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[0] == y[0] and x[2:] == y[2:]
+        assert (x[1] is None and y[1] is None) or x[1] == pytest.approx(y[1], rel=1e-12)
+
+
+def test_exact_spend_totals_equal_the_input_total(spark, sf001):
+    from decimal import Decimal
+
+    from compare import duck_rows
+    from patronage.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "invoice_lines")
+    out = user_behavior_metric(lines, classify_reviews(read_table(spark, sf001, "review_feed")), as_of=AS_OF,
+                               exact=True)
+    # A customer repeats on one row per spelling of its review key; count its spend once.
+    spend = out.where("amount_spent IS NOT NULL").dropDuplicates(["customer_id"])
+    got = sum(Decimal(str(r[0])) for r in spend.select("amount_spent").collect())
+    _, total = duck_rows(sf001, "SELECT SUM(quantity * unit_price) FROM invoice_lines")
+    assert float(got) == pytest.approx(float(total[0][0]), rel=1e-12)
+
+
+def test_classification_preserves_row_count(spark, odd):
+    from patronage.sources.tables import read_table
+
+    feed = read_table(spark, odd, "review_feed")
+    assert classify_reviews(feed).count() == feed.count()
