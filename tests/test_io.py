@@ -56,22 +56,22 @@ def test_glob_scan_reads_each_matching_file_once(spark, tmp_path):
     assert sorted(r["id"] for r in got.collect()) == [1, 2]
 
 
-def test_purchase_table_creation_is_idempotent_and_loads_replace_per_file(spark, tmp_path):
+def test_purchase_table_creation_is_idempotent_and_loads_replace_per_run(spark, tmp_path):
     ns = f"shop_{uuid.uuid4().hex[:8]}"
     table = f"{ns}.user_purchase"
     location = str(tmp_path / "user_purchase")
-    rows = _odd_purchases(spark).withColumn("file_name", F.lit("f1.csv"))
+    rows = _odd_purchases(spark)
     catalog.create_namespace(spark, ns)
     catalog.create_purchase_table(spark, table, location)
-    catalog.load_purchases(spark, table, rows, load_col="file_name")
+    catalog.load_purchases(spark, table, rows, load_run="run-1")
     catalog.create_namespace(spark, ns)
     catalog.create_purchase_table(spark, table, location)
     assert catalog.read_purchases(spark, table).count() == 4
-    catalog.load_purchases(spark, table, rows, load_col="file_name")
+    catalog.load_purchases(spark, table, rows, load_run="run-1")
     assert catalog.read_purchases(spark, table).count() == 4
-    catalog.load_purchases(spark, table, rows.withColumn("file_name", F.lit("f2.csv")), load_col="file_name")
+    catalog.load_purchases(spark, table, rows, load_run="run-2")
     assert catalog.read_purchases(spark, table).count() == 8
-    assert sorted(r[0] for r in catalog.loaded_files(spark, table).collect()) == ["f1.csv", "f2.csv"]
+    assert sorted(catalog.loaded_runs(spark, table)) == ["run-1", "run-2"]
 
 
 def test_failed_publish_keeps_old_rows_and_tags_are_idempotent(spark, tmp_path):
