@@ -35,9 +35,12 @@ def rank_desc(
     sliced = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
 
     within = Window.partitionBy("_slice", *groups).orderBy(F.col(value).desc_nulls_last())
-    local = sliced.withColumn("_local", F.rank().over(within))
+    whole_slice = Window.partitionBy("_slice", *groups)
+    local = sliced.withColumn("_local", F.rank().over(within)).withColumn("_n", F.count(F.lit(1)).over(whole_slice))
 
-    counts = sliced.groupBy("_slice", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    # The per-slice counts come from the ranked rows themselves, so both sides
+    # of the final join share one range-partitioning exchange.
+    counts = local.select("_slice", *groups, "_n").distinct()
     earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_slice", *[F.col(g).alias(f"_o_{g}") for g in groups],
