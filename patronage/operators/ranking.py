@@ -7,6 +7,8 @@ hot group is cut across many partitions.  Each partition ranks its own slice,
 then a small table of per-(partition, group) counts gives every slice the
 number of larger values that sit in earlier partitions.  Equal ``(g, v)``
 keys always fall in the same range partition, so ties never straddle a cut.
+The range bounds come from a seeded sample of the input, so a recomputed
+task (after an executor is lost) puts every row in the same slice again.
 """
 
 from __future__ import annotations
