@@ -132,3 +132,33 @@ def customer_segments(profile: DataFrame) -> DataFrame:
 def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behavior segment of every known customer."""
     return customer_segments(customer_profile_report(spark, data_dir))
+
+
+def sentiment_by_customer(scores: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per customer: distinct reviews, and how many the model and the ``good`` rule call positive.
+
+    Each vendor review counts once (its first delivery) and belongs to the
+    customer its key reads as; reviews whose key reads as no id are left out.
+    """
+    from patronage.functions.keys import customer_key
+
+    first = R.first_deliveries(feed).select(
+        "review_id", customer_key(F.col("cid")).alias("customer_id"),
+        positive_flag(F.col("review_str")).alias("rule_positive"),
+    ).where(F.col("customer_id").isNotNull())
+    joined = first.join(scores.select("review_id", "predicted"), "review_id")
+    return joined.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum("predicted").cast("long").alias("model_positive"),
+        F.sum("rule_positive").cast("long").alias("rule_positive"),
+    ).withColumn("model_share", F.col("model_positive") / F.col("reviews")).withColumn(
+        "rule_share", F.col("rule_positive") / F.col("reviews")
+    )
+
+
+def review_sentiment_by_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned sentiment per customer next to the keyword rule's view of the same reviews."""
+    feed = read_table(spark, data_dir, "review_feed")
+    result = train_sentiment(spark, feed, read_table(spark, data_dir, "review_labels"),
+                             fresh_dir(spark, "sentiment-model"))
+    return sentiment_by_customer(result.scores, feed)

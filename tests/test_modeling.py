@@ -30,3 +30,17 @@ def test_every_profiled_customer_gets_one_segment(spark, sf001):
     assert tiers <= {"none", "low", "mid", "top"}
     assert seg.where("reviews = 0 AND review_activity != 'silent'").count() == 0
     assert seg.where("amount_spent IS NULL AND spend_tier != 'none'").count() == 0
+
+
+def test_sentiment_by_customer_counts_each_review_once(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from patronage.functions.keys import customer_key
+
+    feed = read_table(spark, sf001, "review_feed")
+    result = MOD.train_sentiment(spark, feed, read_table(spark, sf001, "review_labels"), str(tmp_path / "m"))
+    out = MOD.sentiment_by_customer(result.scores, feed)
+    keyed = feed.dropDuplicates(["review_id"]).select(customer_key(F.col("cid")).alias("c")).where("c IS NOT NULL")
+    assert out.agg(F.sum("reviews")).first()[0] == keyed.count()
+    assert out.where("model_share < 0 OR model_share > 1 OR rule_share < 0 OR rule_share > 1").count() == 0
+    assert out.select("customer_id").distinct().count() == out.count()
