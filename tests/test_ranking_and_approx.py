@@ -74,3 +74,13 @@ def test_approx_top_products_within_bounds(spark, sf001):
     for code, c in exact.items():
         if c > twentieth + 2 * e:
             assert code in got
+
+
+def test_scale_settings_size_partitions_by_input():
+    from patronage.session import scale_settings
+
+    small = scale_settings(1 << 30, 64)
+    big = scale_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
