@@ -131,3 +131,11 @@ def test_jdbc_append_refuses_rows_over_the_limits(spark):
     report = jdbc.append_purchases(src, url, "user_purchase")
     assert not report.succeeded and report.rejected == 4 and not report.may_have_committed_rows
     assert jdbc.read_purchases(spark, url, "user_purchase").count() == 0
+
+
+def test_one_delivery_day_job_keeps_only_that_day(spark, sf001):
+    out = S.classify_review_delivery_day_job(spark, sf001, day="2023-03-15")
+    days = {r[0] for r in out.select("delivery_day").distinct().collect()}
+    feed = spark.read.parquet(f"{sf001}/review_feed.parquet")
+    assert days <= {dt.date(2023, 3, 15)}
+    assert out.count() == feed.where(F.to_date("delivered_at") == F.lit("2023-03-15").cast("date")).count()
