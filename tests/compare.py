@@ -9,17 +9,11 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = (
-    "invoice_lines", "purchase_csv_lines", "review_feed", "review_labels", "word_lists", "published_metric",
-)
-
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
