@@ -23,7 +23,7 @@ def customer_key(raw: Column) -> Column:
     NULL, out-of-range numbers) gives NULL.  So ``'7'``, ``' 7'``, ``'007'``
     and ``'7.0'`` all read as 7.
     """
-    core = F.regexp_replace(strip_space(raw), r"\.[0-9]*$", "")
+    core = F.regexp_replace(strip_space(raw), r"\.[0-9]+$", "")
     return F.when(core.rlike(r"^[+-]?[0-9]+$"), core.try_cast("int"))
 
 
@@ -35,7 +35,7 @@ def key_issue(raw: Column, has_purchases: Column) -> Column:
         .when(trimmed == "", F.lit("empty"))
         .when(customer_key(raw).isNull(), F.lit("non_numeric"))
         .when(trimmed != raw, F.lit("padded"))
-        .when(trimmed.rlike(r"\.[0-9]*$"), F.lit("decimal_form"))
+        .when(trimmed.rlike(r"\.[0-9]+$"), F.lit("decimal_form"))
         .when(F.regexp_replace(trimmed, r"^[+-]", "").startswith("0"), F.lit("leading_zeros"))
         .when(~F.coalesce(has_purchases, F.lit(False)), F.lit("no_purchases"))
         .otherwise(F.lit("ok"))

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.session import fresh_dir
 
 def rank_desc(
     df: DataFrame,
@@ -63,10 +64,14 @@ def top_k(df: DataFrame, value: str, k: int, *, rank_col: str = "rank") -> DataF
 
     The k-th largest value is found with a distributed top-k (each partition
     keeps k rows), then only rows at or above it are ranked, so the ranking
-    works on about k rows whatever the size of the input.
+    works on about k rows whatever the size of the input.  The rows are staged
+    first: sums computed twice could differ in the last digit at the cut.
     """
     if k <= 0:
         return rank_desc(df.limit(0), value, rank_col=rank_col)
+    path = fresh_dir(df.sparkSession, "ranked-values")
+    df.write.parquet(path)
+    df = df.sparkSession.read.schema(df.schema).parquet(path)
     kth = df.where(F.col(value).isNotNull()).orderBy(F.col(value).desc()).limit(k)
     floor_rows = kth.agg(F.min(value).alias("_floor"), F.count(F.lit(1)).alias("_n")).collect()
     if not floor_rows or floor_rows[0]["_n"] == 0:

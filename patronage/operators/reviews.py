@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.keys import customer_key
+from patronage.functions.keys import customer_key, strip_space
 from patronage.functions.text import (
     DEFAULT_KEYWORD,
     ENGLISH_STOP_WORDS,
@@ -55,71 +55,39 @@ def review_tokens(feed: DataFrame, stop_words: Iterable[str] | None = ()) -> Dat
     return feed.select("review_id", toks.alias("tokens"))
 
 
-def review_tokens_dropping(feed: DataFrame, words: DataFrame) -> DataFrame:
-    """Tokens of each review minus the words of a one-column word DataFrame.
-
-    The words are cleaned (trimmed, lowercased, empty dropped, repeats
-    removed).  A list of at most ``MAX_INLINE_WORDS`` words is taken to the
-    driver and becomes a literal hash-set test inside the projection; a
-    larger list is applied with a distributed join instead (see
-    ``remove_joined_words``).
-    """
-    inline = collect_small_word_list(words)
-    if inline is not None:
-        return review_tokens(feed, inline)
-    return remove_joined_words(feed, clean_word_frame(words))
-
-
-MAX_INLINE_WORDS = 100_000
-
-
 def clean_word_frame(words: DataFrame) -> DataFrame:
     """The first column as distinct trimmed, lowercased, non-empty words named ``word``."""
-    col = words.columns[0]
-    cleaned = F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+    cleaned = F.lower(strip_space(F.col(words.columns[0])))
     return words.select(cleaned.alias("word")).where(F.col("word") != "").distinct()
 
 
-def collect_small_word_list(words: DataFrame, limit: int = MAX_INLINE_WORDS) -> list[str] | None:
-    """The cleaned words when there are at most ``limit`` of them, else None."""
-    rows = clean_word_frame(words).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r["word"] for r in rows)
-
-
-def remove_joined_words(feed: DataFrame, words: DataFrame) -> DataFrame:
-    """Remove words held in a large DataFrame: explode, anti-join, regroup in order.
+def review_tokens_dropping(feed: DataFrame, words: DataFrame) -> DataFrame:
+    """Tokens of each review minus the words of a one-column word DataFrame, order and repeats kept.
 
-    Frequent words make the anti-join's partitions uneven; adaptive execution
-    splits skewed partitions of the token side.  Regrouping gathers one
-    review's tokens, bounded by the review's length.
+    The list may have any size: tokens are exploded, anti-joined with it and
+    put together again.  Spark broadcasts a short list and splits frequent
+    words otherwise.  Regrouping gathers one review's tokens at a time.
     """
     rows = feed.select("review_id", "review_str").withColumn("_row", F.monotonically_increasing_id())
     exploded = rows.select("_row", F.posexplode(tokens(F.col("review_str"))).alias("_pos", "word"))
-    kept = exploded.join(words, "word", "left_anti")
+    kept = exploded.join(clean_word_frame(words), "word", "left_anti")
     regrouped = kept.groupBy("_row").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_pos", "word"))), lambda s: s["word"]).alias("_kept")
     )
-    return (
-        rows.join(regrouped, "_row", "left")
-        .select(
-            "review_id",
-            F.when(F.col("review_str").isNull(), F.lit(None).cast("array<string>"))
-            .otherwise(F.coalesce(F.col("_kept"), F.array().cast("array<string>")))
-            .alias("tokens"),
-        )
-    )
+    none_left = F.when(F.col("review_str").isNotNull(), F.array().cast("array<string>"))
+    return rows.join(regrouped, "_row", "left").select("review_id", F.coalesce("_kept", none_left).alias("tokens"))
 
 
-def keyword_list_flag(feed: DataFrame, keywords: list[str]) -> DataFrame:
-    """Flag reviews containing any keyword; keywords that are stop words never match."""
-    stops = set(normalize_words(ENGLISH_STOP_WORDS))
-    usable = [w for w in normalize_words(keywords) if w not in stops]
-    cleaned = remove_words(tokens(F.col("review_str")), stops)
-    return feed.select(
-        "review_id", "cid", to_flag(contains_any(cleaned, usable)).alias("positive_review")
-    )
+def keyword_list_flag(feed: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Flag reviews containing any word of a one-column keyword DataFrame of any size.
+
+    Keywords that are stop words never match.
+    """
+    rows = feed.select("review_id", "cid", "review_str").withColumn("_row", F.monotonically_increasing_id())
+    cleaned = F.array_distinct(remove_words(tokens(F.col("review_str")), ENGLISH_STOP_WORDS))
+    found = rows.select("_row", F.explode(cleaned).alias("word")).join(clean_word_frame(keywords), "word", "left_semi")
+    flagged = rows.join(found.select("_row").distinct().withColumn("_found", F.lit(True)), "_row", "left")
+    return flagged.select("review_id", "cid", to_flag(F.col("_found")).alias("positive_review"))
 
 
 def score_per_cid(classified: DataFrame, key: str = "cid") -> DataFrame:

@@ -1,7 +1,6 @@
 """Learned review sentiment and customer segments.
 
-Sentiment: a Spark ML pipeline (word presence over a learned vocabulary,
-multinomial naive Bayes) trained on human labels.  Training, scoring and
+Sentiment: a Spark ML pipeline (hashed word presence, multinomial naive Bayes) trained on human labels.  Training, scoring and
 evaluation are distributed Spark jobs; the model is saved with Spark ML's
 writer so that it can score later deliveries.
 
@@ -16,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +27,9 @@ from patronage.session import fresh_dir
 from patronage.sources.tables import read_table
 
 HOLDOUT_SHARE = 0.2
-SPLIT_SEED = 20_240_101
-VOCABULARY = 1 << 18
+WORD_SLOTS = 1 << 18
+# Small, because it is added for every slot, used or not.
+SMOOTHING = 0.01
 
 
 @dataclass
@@ -44,29 +44,28 @@ def _with_words(reviews: DataFrame) -> DataFrame:
 
 
 def sentiment_pipeline() -> Pipeline:
-    """Which words a review uses (a bounded vocabulary of words seen in at least two
-    labeled reviews), fed to a multinomial naive Bayes classifier.
+    """Which words a review uses, fed to a multinomial naive Bayes classifier.
 
-    Both stages fit with a single distributed pass each: the vocabulary from
-    partially aggregated word counts, the classifier from per-class word
-    totals.  The model keeps at most ``VOCABULARY`` words whatever the data size.
+    Every word counts: it is hashed to one of ``WORD_SLOTS`` features, so no
+    vocabulary is gathered.  The classifier fits in one distributed pass over
+    per-class totals.
     """
     return Pipeline(stages=[
-        CountVectorizer(inputCol="words", outputCol="features", minDF=2, vocabSize=VOCABULARY, binary=True),
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True),
+        NaiveBayes(featuresCol="features", labelCol="label", smoothing=SMOOTHING, modelType="multinomial"),
     ])
 
 
 def train_sentiment(spark: SparkSession, feed: DataFrame, labels: DataFrame, model_path: str) -> SentimentResult:
     """Train on four fifths of the labels, report held-out accuracy, score every review.
 
-    The held-out fifth is drawn at random (fixed seed) before training and
-    never trained on.  Every distinct review id gets one score, from the text
+    The held-out fifth is chosen by a hash of the review id and never trained on.  Every distinct review id gets one score, from the text
     of its first delivery; NULL or empty text is scored like any other.
     """
     first = _with_words(R.first_deliveries(feed))
     labeled = labels.join(first, "review_id", "inner").withColumn("label", F.col("positive").cast("double"))
-    train, held_out = labeled.randomSplit([1 - HOLDOUT_SHARE, HOLDOUT_SHARE], seed=SPLIT_SEED)
+    in_holdout = F.pmod(F.xxhash64("review_id"), F.lit(100)) < round(100 * HOLDOUT_SHARE)
+    train, held_out = labeled.where(~in_holdout), labeled.where(in_holdout)
     model: PipelineModel = sentiment_pipeline().fit(train)
     model.write().overwrite().save(model_path)
 

@@ -45,15 +45,8 @@ def review_tokens_custom_stop_words_report(spark: SparkSession, data_dir: str) -
 
 
 def review_keyword_list_flag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag reviews holding any word of the maintained keyword list.
-
-    The list is a small maintained table; it is read to the driver behind a
-    size check and becomes a literal set inside the projection.
-    """
-    words = R.collect_small_word_list(_word_list(spark, data_dir, "keyword"))
-    if words is None:
-        raise ValueError("keyword list too large to inline")
-    return R.keyword_list_flag(_feed(spark, data_dir), words)
+    """Flag reviews holding any word of the maintained keyword list."""
+    return R.keyword_list_flag(_feed(spark, data_dir), _word_list(spark, data_dir, "keyword"))
 
 
 def review_score_per_cid_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,9 +167,9 @@ _STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLI
 _TOKENS_SQL = "regexp_extract_all(lower(review_str), '[a-z0-9_]+')"
 _FLAG_SQL = f"CASE WHEN list_contains({_TOKENS_SQL}, 'good') THEN 1 ELSE 0 END"
 _CUSTOMER_KEY_SQL = (
-    "CASE WHEN regexp_full_match(regexp_replace(regexp_replace(cid, '^\\s+|\\s+$', '', 'g'), '\\.[0-9]*$', ''),"
+    "CASE WHEN regexp_full_match(regexp_replace(regexp_replace(cid, '^\\s+|\\s+$', '', 'g'), '\\.[0-9]+$', ''),"
     " '[+-]?[0-9]+') THEN TRY_CAST(regexp_replace(regexp_replace(cid, '^\\s+|\\s+$', '', 'g'),"
-    " '\\.[0-9]*$', '') AS INTEGER) END"
+    " '\\.[0-9]+$', '') AS INTEGER) END"
 )
 
 REVIEW_TOKENS_SQL = f"SELECT review_id, {_TOKENS_SQL} AS tokens FROM review_feed"
@@ -288,7 +281,7 @@ WITH k AS (
     WHEN trimmed = '' THEN 'empty'
     WHEN customer_id IS NULL THEN 'non_numeric'
     WHEN trimmed <> cid THEN 'padded'
-    WHEN regexp_matches(trimmed, '\\.[0-9]*$') THEN 'decimal_form'
+    WHEN regexp_matches(trimmed, '\\.[0-9]+$') THEN 'decimal_form'
     WHEN starts_with(regexp_replace(trimmed, '^[+-]', ''), '0') THEN 'leading_zeros'
     WHEN customer_id NOT IN (SELECT customer_id FROM invoice_lines WHERE customer_id IS NOT NULL) THEN 'no_purchases'
     ELSE 'ok' END AS issue

@@ -74,7 +74,7 @@ def test_classification_keeps_every_row_and_rejects_stop_keywords(spark):
 
 
 KEY_CASES = [
-    ("7", 7), (" 7", 7), ("7 ", 7), ("007", 7), ("7.0", 7), ("7.", 7), ("+7", 7), ("-7", -7),
+    ("7", 7), (" 7", 7), ("7 ", 7), ("007", 7), ("7.0", 7), ("7.", None), ("+7", 7), ("-7", -7),
     ("\t7\n", 7), ("abc", None), ("", None), ("   ", None), (".5", None), (None, None),
     ("99999999999", None), ("1e3", None), ("7.0.0", None),
 ]
@@ -102,17 +102,24 @@ def test_line_amount_is_float32_product(spark):
     assert got[1] == -2.5 and got[2] is None and got[3] is None and got[4] == 0.0
 
 
-def test_large_word_lists_take_the_join_path_with_the_same_result(spark):
+def test_word_lists_of_any_size_work(spark):
     from patronage.operators import reviews as R
 
     feed = spark.createDataFrame(
-        [(1, "The cat and THE dog"), (2, None), (3, ""), (4, "and and cat"), (4, "and and cat")],
-        "review_id long, review_str string",
+        [(1, "a", "The cat and THE dog"), (2, "b", None), (3, "c", ""), (4, "d", "and and cat"), (4, "d", "and and cat")],
+        "review_id long, cid string, review_str string",
     )
-    words = spark.createDataFrame([(" the",), ("AND ",), ("",), ("and",)], "word string")
-    inline = R.review_tokens(feed, R.collect_small_word_list(words))
-    joined = R.remove_joined_words(feed, R.clean_word_frame(words))
-    as_bag = lambda df: sorted((r["review_id"], tuple(r["tokens"]) if r["tokens"] is not None else None)
-                               for r in df.collect())
-    assert as_bag(inline) == as_bag(joined) == [(1, ("cat", "dog")), (2, None), (3, ()), (4, ("cat",)), (4, ("cat",))]
-    assert R.collect_small_word_list(words, limit=1) is None
+    few = spark.createDataFrame([(" the",), ("AND ",), ("",), ("and",)], "word string")
+    many = few.union(spark.range(120_000).selectExpr("concat('word', id)"))
+    for words in (few, many):
+        got = sorted((r["review_id"], r["tokens"]) for r in R.review_tokens_dropping(feed, words).collect() if r["review_id"] != 2)
+        assert got == [(1, ["cat", "dog"]), (3, []), (4, ["cat"]), (4, ["cat"])]
+        assert R.review_tokens_dropping(feed, words).where("review_id = 2").first()["tokens"] is None
+    keywords = many.union(spark.createDataFrame([(" Dog",)], "word string"))
+    flags = sorted((r["review_id"], r["positive_review"]) for r in R.keyword_list_flag(feed, keywords).collect())
+    assert flags == [(1, 1), (2, 0), (3, 0), (4, 0), (4, 0)]  # "and" and "the" are stop words
+
+
+def test_a_final_dot_without_digits_is_no_number(spark):
+    df = spark.createDataFrame([("7.",), ("7.0",), ("7",)], "cid string")
+    assert [r[0] for r in df.select(customer_key(F.col("cid"))).collect()] == [None, 7, 7]
