@@ -3,14 +3,17 @@
 CSV is written and read with one dialect in both directions: fields are
 quoted with ``"`` and embedded quotes doubled, leading and trailing spaces are
 kept, and quoted fields may span lines.  Staging CSV marks NULL as ``\\N`` so
-that an empty string survives the round trip as an empty string.
+that an empty string survives the round trip as an empty string; text that
+itself starts with a backslash gets one more, which reading takes off again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The table's timestamps keep microseconds in staged CSV.
@@ -52,6 +55,35 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The Parquet files at ``path``; no rows when nothing has been written there yet.
+
+    Only a missing path counts as empty.  Any other failure to read is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _text_columns(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if f.dataType == T.StringType() else f.name for f in df.schema])
+
+
+def _mark_backslash(df: DataFrame, null_value: str | None) -> DataFrame:
+    if null_value != STAGING_NULL:
+        return df
+    return _text_columns(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def _unmark_backslash(df: DataFrame, null_value: str | None) -> DataFrame:
+    if null_value != STAGING_NULL:
+        return df
+    return _text_columns(df, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c))
+
+
 def read_parquet_globs(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
     """Read only the Parquet files under ``root`` matching any of ``patterns``.
 
@@ -69,19 +101,20 @@ def read_parquet_globs(spark: SparkSession, root: str, patterns: Sequence[str])
 
 def write_csv(df: DataFrame, path: str, mode: str = "error", null_value: str | None = STAGING_NULL) -> None:
     """Write CSV with a header in the staging dialect (doubled quotes, no trimming)."""
-    df.write.mode(_mode(mode)).options(**_csv_dialect(null_value)).csv(path)
+    _mark_backslash(df, null_value).write.mode(_mode(mode)).options(**_csv_dialect(null_value)).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
                    null_value: str | None = STAGING_NULL, multiline: bool = True) -> DataFrame:
     """Read CSV with a header by position into ``schema``; unreadable fields become NULL."""
-    return (
+    rows = (
         spark.read.options(**_csv_dialect(null_value))
         .option("mode", "PERMISSIVE")
         .option("multiLine", str(multiline).lower())
         .schema(schema)
         .csv(path)
     )
+    return _unmark_backslash(rows, null_value)
 
 
 def read_csv_header(spark: SparkSession, path: str, multiline: bool = True,
@@ -91,9 +124,10 @@ def read_csv_header(spark: SparkSession, path: str, multiline: bool = True,
     Without a ``null_value`` marker, empty fields, quoted or not, come back
     as NULL; with one, only the marker is NULL and ``""`` stays empty.
     """
-    return (
+    rows = (
         spark.read.options(**_csv_dialect(null_value))
         .option("inferSchema", "false")
         .option("multiLine", str(multiline).lower())
         .csv(path)
     )
+    return _unmark_backslash(rows, null_value)
