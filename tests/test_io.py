@@ -118,7 +118,7 @@ def test_jdbc_round_trip_in_process_database(spark):
     src.limit(0).write.format("jdbc").option("url", url).option("dbtable", "user_purchase").save()
     report = jdbc.append_purchases(src, url, "user_purchase", batch_size=2)
     assert report.succeeded and report.rows == 4
-    back = jdbc.read_purchases(spark, url, "user_purchase", partitions=3)
+    back = jdbc.read_purchases(spark, url, "user_purchase", rows_per_read=1)
     assert _bag(back) == _bag(src)
     jdbc.append_purchases(src, url, "user_purchase")
     assert jdbc.read_purchases(spark, url, "user_purchase").count() == 8
