@@ -22,9 +22,10 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     Documents that a fixed-size filter clears are passed on where they are; only
     the few others are joined.
     """
-    checked = possibly_in(docs, "doc_id", dropped)
-    clear = checked.where("not filter_hit").select(*docs.columns)
-    return clear.union(checked.where("filter_hit").select(*docs.columns).join(dropped, "doc_id", "left_anti").select(*docs.columns))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))  # whatever the other columns are called
+    checked = possibly_in(rows, "doc_id", dropped)
+    clear = checked.where("not filter_hit").select("row.*")
+    return clear.union(checked.where("filter_hit").join(dropped, "doc_id", "left_anti").select("row.*"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -32,13 +32,12 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, upper, upper.lower())
 
 
-def possibly_in(df: DataFrame, key: str, keys: DataFrame) -> Column:
-    """Attach a bit filter of ``keys`` and return the row test ``key may be in keys``.
+def possibly_in(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Add the column ``filter_hit``: false for rows whose ``key`` is surely not in ``keys``.
 
-    Use as ``df, test = possibly_in(...)``.  The filter is a fixed number of
+    The filter is a fixed number of
     64-bit words whatever the size of ``keys``, so it is always safe to
-    broadcast.  Rows that fail the test surely have no match and need not take
-    part in the exact join that follows.
+    broadcast.  Rows without a hit need not take part in the exact join that follows.
     """
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_WORDS * 64))
     words = (

@@ -19,7 +19,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.shared import held_out
+from patronage.llm.shared import held_out, possibly_in, stage
 
 #: Symbols of a context and the character after it.
 ORDER = 4
@@ -184,8 +184,9 @@ def calibrate(steps, toxic, total):
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts to learn from, with ``toxic`` 0 or 1; held-out documents and null labels are left out."""
     known = labels.where("toxic in (0, 1)").where(~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").cast("int"))
-    texts = docs.select("doc_id", "text").where(~held_out(F.col("doc_id")))
-    return texts.join(known.distinct().hint("shuffle_hash"), "doc_id")
+    texts = possibly_in(docs.select("doc_id", "text").where(~held_out(F.col("doc_id"))), "doc_id", known)
+    found = texts.where("filter_hit").drop("filter_hit").join(known.distinct().hint("shuffle_hash"), "doc_id")
+    return stage(found, "labelled-texts")
 
 
 def fit(docs: DataFrame, labels: DataFrame):

@@ -33,13 +33,16 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Judge every capture by the list at its fetch time.
 
-    ``captures`` has ``url`` and ``fetched_at``; all its columns come back with
-    ``url_host``, ``blocked`` and ``blocked_by``, the listed host that decided.
+    ``captures`` has ``url`` and ``fetched_at``; its columns come back with
+    ``url_host``, ``blocked`` and ``blocked_by``, the listed host that decided,
+    which replace columns of these names.
     The entry for the longest matching host counts, so an allowed subdomain
     stays allowed under a blocked domain.  A capture without host or time, or
     without a valid entry, is not blocked.  Repeated rows come back repeated.
     """
-    at = captures.withColumn("url_host", host(F.col("url")))
+    added = ("url_host", "blocked", "blocked_by")
+    own = [F.col(f"capture.`{c}`").alias(c) for c in captures.columns if c.lower() not in added]
+    at = captures.select(host(F.col("url")).alias("url_host"), "fetched_at", F.struct("*").alias("capture"))
     # Look entries up once per host, not once per capture.
     labels = F.split("url_host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
@@ -56,5 +59,5 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     verdict = F.array_max(held)
     blocked = F.coalesce(verdict.blocked, F.lit(False))
     return at.join(rules, "url_host", "left").select(
-        *captures.columns, "url_host", blocked.alias("blocked"), F.when(blocked, verdict.listed_host).alias("blocked_by")
+        *own, "url_host", blocked.alias("blocked"), F.when(blocked, verdict.listed_host).alias("blocked_by")
     )
