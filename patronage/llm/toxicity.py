@@ -120,13 +120,18 @@ def kneser_ney(counts, shared):
 
 
 def log_ratio(toxic, ordinary):
-    """Toxic over ordinary log-likelihood of each code, as a flat table."""
+    """Toxic over ordinary log-likelihood of each code, as a flat table.
+
+    The toxic model has seen less text, so it finds anything new less
+    surprising.  That is no evidence: codes it has never seen count against it only.
+    """
     import numpy as np
 
     shape = (SYMBOLS,) * ORDER
     toxic, ordinary = toxic.reshape(shape), ordinary.reshape(shape)
     both = toxic + ordinary
-    return (np.log(kneser_ney(toxic, both)) - np.log(kneser_ney(ordinary, both))).astype(np.float32).ravel()
+    found = np.log(kneser_ney(toxic, both)) - np.log(kneser_ney(ordinary, both))
+    return np.where(toxic > 0, found, np.minimum(found, 0)).astype(np.float32).ravel()
 
 
 def evidence(text: str, ratio) -> float:
