@@ -241,3 +241,47 @@ SELECT invoice_number, stock_code, detail, quantity, invoice_date, unit_price, c
        COUNT(*) AS copies
 FROM invoice_lines GROUP BY ALL
 """
+
+
+def customer_cohort_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought in each month since.
+
+    Every month up to the latest purchase has a row, also when nobody of the
+    cohort bought.  Purchases are lines with a customer, a date and a quantity
+    above 0.
+    """
+    bought = read_table(spark, data_dir, "invoice_lines").where(
+        "customer_id IS NOT NULL AND invoice_date IS NOT NULL AND quantity > 0"
+    )
+    month = F.year("invoice_date") * 12 + F.month("invoice_date") - 1
+    active = bought.select("customer_id", month.alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    counts = active.join(first, "customer_id").groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since")).agg(
+        F.count("*").alias("active_customers")
+    )
+    latest = active.agg(F.coalesce(F.max("month"), F.lit(0))).first()[0]
+    cohorts = first.groupBy("cohort").agg(F.count("*").alias("cohort_customers"))
+    months = cohorts.withColumn("months_since", F.explode(F.sequence(F.lit(0), F.lit(latest) - F.col("cohort"))))
+    found = F.coalesce("active_customers", F.lit(0))
+    return months.join(counts, ["cohort", "months_since"], "left").select(
+        F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1).alias("cohort_month"),
+        "months_since", "cohort_customers", found.alias("active_customers"),
+        (found / F.col("cohort_customers")).alias("retention"),
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH bought AS (
+    SELECT DISTINCT customer_id, date_trunc('month', invoice_date) AS m
+    FROM invoice_lines WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL AND quantity > 0
+), firsts AS (SELECT customer_id, min(m) AS cohort FROM bought GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS n FROM firsts GROUP BY 1),
+grid AS (
+    SELECT cohort, n, unnest(range(date_diff('month', cohort, (SELECT max(m) FROM bought)) + 1)) AS k FROM sizes
+), active AS (
+    SELECT cohort, date_diff('month', cohort, m) AS k, count(*) AS a FROM bought JOIN firsts USING (customer_id) GROUP BY ALL
+)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(k AS INT) AS months_since, n AS cohort_customers,
+       coalesce(a, 0) AS active_customers, coalesce(a, 0) / n AS retention
+FROM grid LEFT JOIN active USING (cohort, k)
+"""
