@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.keys import customer_key, key_issue, month_of
-from patronage.functions.text import ENGLISH_STOP_WORDS
+from patronage.functions.text import ENGLISH_STOP_WORDS, remove_words, tokens
 from patronage.operators import purchases as P
 from patronage.operators import reviews as R
 from patronage.sources.tables import read_table
@@ -304,3 +304,39 @@ FROM j
 """
 
 CLASSIFIED_MOVIE_REVIEW_SQL = f"SELECT cid, {_FLAG_SQL} AS positive_review FROM review_feed"
+
+
+def keyword_candidates_from_labels_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word, how often judges found the reviews containing it positive.
+
+    Each judged review counts once, with the text of its first delivery.  Helps
+    to decide which words belong on the keyword list.
+    """
+    judged = R.first_deliveries(_feed(spark, data_dir)).join(read_table(spark, data_dir, "review_labels"), "review_id")
+    words = F.array_distinct(remove_words(tokens(F.col("review_str")), ENGLISH_STOP_WORDS))
+    counts = judged.select(F.explode(words).alias("token"), "positive").groupBy("token").agg(
+        F.count("*").alias("reviews"), F.sum("positive").cast("long").alias("positive_reviews")
+    )
+    keywords = R.clean_word_frame(_word_list(spark, data_dir, "keyword")).select(
+        F.col("word").alias("token"), F.lit(True).alias("listed")
+    )
+    return counts.join(keywords, "token", "left").select(
+        "token", "reviews", "positive_reviews", (F.col("positive_reviews") / F.col("reviews")).alias("positive_share"),
+        F.coalesce("listed", F.lit(False)).alias("is_keyword"),
+    )
+
+
+KEYWORD_CANDIDATES_FROM_LABELS_SQL = f"""
+WITH firsts AS (
+  SELECT review_id,
+         arg_min_null(review_str, (delivered_at, cid IS NOT NULL, cid, review_str IS NOT NULL, review_str)) AS review_str
+  FROM review_feed GROUP BY review_id
+), words AS (
+  SELECT positive, unnest(list_distinct(list_filter({_TOKENS_SQL}, lambda x: NOT list_contains({_STOP_LIST_SQL}, x)))) AS token
+  FROM firsts JOIN review_labels USING (review_id)
+)
+SELECT token, COUNT(*) AS reviews, CAST(SUM(positive) AS BIGINT) AS positive_reviews,
+       SUM(positive) / COUNT(*) AS positive_share,
+       token IN (SELECT lower(regexp_replace(word, '^\\s+|\\s+$', '', 'g')) FROM word_lists WHERE list_name = 'keyword') AS is_keyword
+FROM words GROUP BY token
+"""
