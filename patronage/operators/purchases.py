@@ -9,7 +9,7 @@ the distinct value, which spreads hot groups as well.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.keys import country_key, exact_line_amount, line_amount, month_of
@@ -168,3 +168,37 @@ def purchase_activity(lines: DataFrame) -> DataFrame:
 def known_customers(lines: DataFrame) -> DataFrame:
     """Distinct non-NULL customer ids of the purchase lines."""
     return lines.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+
+
+def bought_together(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products that share most invoices with each product.
+
+    A basket is the set of products with a positive quantity on one invoice.
+    Each unordered pair of a basket is counted once and mirrored after the
+    count, which halves the rows that the join emits and the shuffle moves.
+    ``share`` is the part of the product's baskets that hold the other one.
+    Equal counts are ranked by the other product's code.
+    """
+    baskets = (
+        lines.where("invoice_number IS NOT NULL AND stock_code IS NOT NULL AND quantity > 0")
+        .select("invoice_number", "stock_code").distinct()
+    )
+    counted = (
+        baskets.join(baskets.withColumnRenamed("stock_code", "other_code"), "invoice_number")
+        .where(F.col("stock_code") < F.col("other_code"))
+        .groupBy("stock_code", "other_code").agg(F.count(F.lit(1)).alias("invoices_together"))
+    )
+    both_ways = counted.select(
+        F.explode(F.array(
+            F.struct("stock_code", "other_code"),
+            F.struct(F.col("other_code").alias("stock_code"), F.col("stock_code").alias("other_code")),
+        )).alias("pair"),
+        "invoices_together",
+    ).select("pair.*", "invoices_together")
+    best_first = Window.partitionBy("stock_code").orderBy(F.desc("invoices_together"), "other_code")
+    ranked = both_ways.withColumn("suggestion_rank", F.row_number().over(best_first)).where(F.col("suggestion_rank") <= k)
+    held = baskets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("baskets"))
+    return ranked.join(held, "stock_code").select(
+        "stock_code", "other_code", "suggestion_rank", "invoices_together",
+        (F.col("invoices_together") / F.col("baskets")).alias("share"),
+    )

@@ -285,3 +285,29 @@ SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(k AS INT) AS months_since
        coalesce(a, 0) AS active_customers, coalesce(a, 0) / n AS retention
 FROM grid LEFT JOIN active USING (cohort, k)
 """
+
+
+def products_bought_together_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each product, the ``k`` products found on most of the same invoices.
+
+    See :func:`patronage.operators.purchases.bought_together`.
+    """
+    return P.bought_together(_lines(spark, data_dir), k)
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH basket AS (
+    SELECT DISTINCT invoice_number, stock_code FROM invoice_lines
+    WHERE invoice_number IS NOT NULL AND stock_code IS NOT NULL AND quantity > 0
+), pairs AS (
+    SELECT a.stock_code, b.stock_code AS other_code, COUNT(*) AS invoices_together
+    FROM basket a JOIN basket b ON a.invoice_number = b.invoice_number AND a.stock_code <> b.stock_code
+    GROUP BY ALL
+), ranked AS (
+    SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY stock_code ORDER BY invoices_together DESC, other_code) AS INT)
+        AS suggestion_rank
+    FROM pairs
+), held AS (SELECT stock_code, COUNT(*) AS baskets FROM basket GROUP BY 1)
+SELECT stock_code, other_code, suggestion_rank, invoices_together, invoices_together / baskets AS share
+FROM ranked JOIN held USING (stock_code) WHERE suggestion_rank <= 10
+"""

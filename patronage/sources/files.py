@@ -9,13 +9,16 @@ itself starts with a backslash gets one more, which reading takes off again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patronage.session import fresh_dir
+
 # The table's timestamps keep microseconds in staged CSV.
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 STAGING_NULL = "\\N"
@@ -99,6 +102,49 @@ def read_parquet_globs(spark: SparkSession, root: str, patterns: Sequence[str])
     return spark.read.parquet(*sorted(r["path"] for r in listed))
 
 
+LINE_SCHEMA = "file_name string, line_number long, line string"
+
+
+def list_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """``file_name, path`` of the files anywhere under ``folder`` with a matching name.
+
+    ``file_name`` is the path as Spark reports it in ``_metadata``; ``path`` is the plain one.
+    """
+    return (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", name_pattern)
+        .load(folder).select(F.col("_metadata.file_path").alias("file_name"), "path")
+    )
+
+
+def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of text files as ``file_name, line_number, line``, numbered from 1 per file.
+
+    Files are read in blocks by many tasks.  A block's lines carry rising ids
+    without gaps, so a line's number is its place in the block plus the lines of the
+    file's earlier blocks.  The lines are staged once, because ids may differ between reads.
+    """
+    if not paths:
+        return spark.createDataFrame([], LINE_SCHEMA)
+    exact = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]  # names may hold glob characters
+    staged = fresh_dir(spark, "text-lines")
+    (
+        spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(exact)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"),
+        )
+        .write.parquet(staged)
+    )
+    lines = spark.read.parquet(staged)
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "block").agg(F.min("id").alias("first_id"), F.count("*").alias("lines")).select(
+        "file_name", "block", "first_id", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before")
+    )
+    return lines.join(blocks, ["file_name", "block"]).select(
+        "file_name", (F.col("id") - F.col("first_id") + F.col("lines_before") + 1).alias("line_number"), "line"
+    )
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "error", null_value: str | None = STAGING_NULL) -> None:
     """Write CSV with a header in the staging dialect (doubled quotes, no trimming)."""
     _mark_backslash(df, null_value).write.mode(_mode(mode)).options(**_csv_dialect(null_value)).csv(path)

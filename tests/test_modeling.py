@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from patronage.plans import modeling as MOD
 from patronage.plans.review_reports import customer_profile_report
@@ -44,3 +45,25 @@ def test_sentiment_by_customer_counts_each_review_once(spark, sf001, tmp_path):
     assert out.agg(F.sum("reviews")).first()[0] == keyed.count()
     assert out.where("model_share < 0 OR model_share > 1 OR rule_share < 0 OR rule_share > 1").count() == 0
     assert out.select("customer_id").distinct().count() == out.count()
+
+
+def test_repurchase_model_beats_the_overall_share_and_never_sees_later_rows(spark, sf001):
+    from patronage.plans.repurchase import DEFAULT_CUTOFF, repurchase_scores
+
+    lines = read_table(spark, sf001, "invoice_lines")
+    scores = repurchase_scores(lines)
+    error = F.avg((F.col("repurchase_probability") - F.col("bought_again")) ** 2)
+    n, share, mean_error = scores.agg(F.count("*"), F.avg("bought_again"), error).first()
+    assert n == scores.select("customer_id").distinct().count() >= 300
+    assert mean_error < 0.97 * share * (1 - share)
+    earlier = repurchase_scores(lines.where(F.col("invoice_date") < F.lit(DEFAULT_CUTOFF).cast("timestamp_ntz")))
+    pairs = scores.join(earlier.withColumnRenamed("repurchase_probability", "again"), "customer_id")
+    gap = pairs.agg(F.count("*"), F.max(F.abs(F.col("again") - F.col("repurchase_probability")))).first()
+    assert gap[0] == n and gap[1] < 1e-6
+
+
+def test_repurchase_model_without_history(spark):
+    from patronage.plans.repurchase import repurchase_scores
+    from patronage.schemas import PURCHASE
+
+    assert repurchase_scores(spark.createDataFrame([], PURCHASE)).count() == 0
