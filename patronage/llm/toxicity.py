@@ -87,7 +87,7 @@ def count_contexts(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
                 for codes in contexts(text.as_py() or ""):
-                    counts[toxic] += np.bincount(codes, minlength=counts.shape[1])
+                    np.add.at(counts[toxic], codes, 1)  # touches only the codes of this text
         for toxic in (0, 1):
             seen = np.flatnonzero(counts[toxic])
             yield pa.RecordBatch.from_arrays(
