@@ -3,10 +3,10 @@
 ``rank() over (partition by g order by v desc)`` sorts each group inside a
 single task, which fails when one group (a country, say) holds a large share
 of the rows.  Here rows are range-partitioned on ``(g, v desc)`` instead, so a
-hot group is cut across many partitions.  Each partition ranks its own slice,
-then a small table of per-(partition, group) counts gives every slice the
-number of larger values that sit in earlier partitions.  Equal ``(g, v)``
-keys always fall in the same range partition, so ties never straddle a cut.
+hot group is cut across many partitions, and so are rows with equal values.
+Each partition ranks its own slice.  A small table with one row per (slice,
+group) then gives the number of rows in earlier slices, and, where a slice
+begins with a value that earlier ones hold too, the rank that value has there.
 The range bounds come from a seeded sample of the input, so a recomputed
 task (after an executor is lost) puts every row in the same slice again.
 """
@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.session import fresh_dir
+from patronage.session import stage
+
 
 def rank_desc(
     df: DataFrame,
@@ -35,27 +36,41 @@ def rank_desc(
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).desc_nulls_last()]
-    sliced = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    # The hash lets a cut fall between rows of one value.
+    sliced = df.repartitionByRange(n, *order, F.xxhash64(*df.columns)).withColumn("_slice", F.spark_partition_id())
 
     within = Window.partitionBy("_slice", *groups).orderBy(F.col(value).desc_nulls_last())
-    whole_slice = Window.partitionBy("_slice", *groups)
-    local = sliced.withColumn("_local", F.rank().over(within)).withColumn("_n", F.count(F.lit(1)).over(whole_slice))
+    whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = sliced.select(
+        "*",
+        F.rank().over(within).alias("_local"),
+        F.count(F.lit(1)).over(whole_slice).alias("_n"),
+        F.first(value).over(whole_slice).alias("_top"),
+        F.last(value).over(whole_slice).alias("_bottom"),
+    )
 
-    # The per-slice counts come from the ranked rows themselves, so both sides
+    # The slice table comes from the ranked rows themselves, so both sides
     # of the final join share one range-partitioning exchange.
-    counts = local.select("_slice", *groups, "_n").distinct()
-    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_slice", *[F.col(g).alias(f"_o_{g}") for g in groups],
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+    slices = local.groupBy("_slice", *groups).agg(
+        F.first("_n").alias("_n"), F.first("_top").alias("_top"), F.first("_bottom").alias("_bottom"),
+        F.max("_local").alias("_bottom_local"),
+    )
+    by_slice = Window.partitionBy(*groups).orderBy("_slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    slices = slices.withColumn("_continues", (F.col("_offset") > 0) & F.lag("_bottom").over(by_slice).eqNullSafe(F.col("_top")))
+    # The rank of the slice's last value, unless that value began in an earlier slice.
+    begun_before = F.col("_continues") & F.col("_top").eqNullSafe(F.col("_bottom"))
+    slices = slices.withColumn("_begins", F.when(~begun_before, F.col("_offset") + F.col("_bottom_local")))
+    slices = slices.select(
+        F.col("_slice").alias("_o_slice"), *[F.col(g).alias(f"_o_{g}") for g in groups], "_offset",
+        F.when(F.col("_continues"), F.last("_begins", ignorenulls=True).over(earlier)).alias("_tied_rank"),
     )
-    cond = [local["_slice"] == offsets["_slice"]] + [
-        local[g].eqNullSafe(offsets[f"_o_{g}"]) for g in groups
-    ]
-    joined = local.join(offsets, cond, "inner")
-    return joined.select(
+    cond = [local["_slice"] == slices["_o_slice"]] + [local[g].eqNullSafe(slices[f"_o_{g}"]) for g in groups]
+    rank = F.when(F.col("_local") == 1, F.col("_tied_rank"))
+    return local.join(slices, cond).select(
         *[local[c] for c in df.columns],
-        (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col),
+        F.coalesce(rank, F.col("_offset") + F.col("_local")).cast("int").alias(rank_col),
     )
 
 
@@ -69,9 +84,7 @@ def top_k(df: DataFrame, value: str, k: int, *, rank_col: str = "rank") -> DataF
     """
     if k <= 0:
         return rank_desc(df.limit(0), value, rank_col=rank_col)
-    path = fresh_dir(df.sparkSession, "ranked-values")
-    df.write.parquet(path)
-    df = df.sparkSession.read.schema(df.schema).parquet(path)
+    df = stage(df, "ranked-values")
     kth = df.where(F.col(value).isNotNull()).orderBy(F.col(value).desc()).limit(k)
     floor_rows = kth.agg(F.min(value).alias("_floor"), F.count(F.lit(1)).alias("_n")).collect()
     if not floor_rows or floor_rows[0]["_n"] == 0:

@@ -29,6 +29,17 @@ def test_rank_matches_brute_force_with_a_hot_group_and_ties(spark):
     assert got == _brute_rank(rows)
 
 
+def test_equal_values_are_spread_over_slices_and_share_a_rank(spark):
+    rows = [(i, None if i % 7 == 0 else 5.0 if i % 3 else float(i % 4)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k int, v double")
+    ranked = rank_desc(df, "v", partitions=16)
+    values = [v for _, v in rows if v is not None]
+    ranks = {v: 1 + sum(1 for other in values if other > v) for v in set(values)} | {None: len(values) + 1}
+    assert {(r["k"], r["rank"]) for r in ranked.collect()} == {(k, ranks[v]) for k, v in rows}
+    only_ties = spark.createDataFrame([(i, None) for i in range(500)], "k int, v double")
+    assert {r["rank"] for r in rank_desc(only_ties, "v", partitions=8).collect()} == {1}
+
+
 def test_top_k_keeps_ties_at_the_cut(spark):
     rows = [(i, float(v)) for i, v in enumerate([10, 9, 9, 9, 8, 7, 7, 1])]
     df = spark.createDataFrame(rows, "k int, v double")
