@@ -43,14 +43,19 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     added = ("url_host", "blocked", "blocked_by")
     own = [F.col(f"capture.`{c}`").alias(c) for c in captures.columns if c.lower() not in added]
     at = captures.select(host(F.col("url")).alias("url_host"), "fetched_at", F.struct("*").alias("capture"))
-    # Look entries up once per host, not once per capture.
+    # Look entries up once per host and month, not once per capture.  A month's rules
+    # are the entries it began with and those dated in it, however long a host's history is.
+    at = at.withColumn("month", F.trunc(F.to_date("fetched_at"), "month"))
     labels = F.split("url_host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    hosts = at.where("url_host is not null").select("url_host").distinct().withColumn("listed_host", F.explode(parents))
+    asked = at.where("url_host is not null and month is not null").select("url_host", "month").distinct()
+    entry = F.struct(F.length("listed_host").alias("size"), "valid_from", "valid_to", "blocked", "listed_host")
     rules = (
-        hosts.join(validity_intervals(entries), "listed_host")
-        .groupBy("url_host")
-        .agg(F.collect_list(F.struct(F.length("listed_host").alias("size"), "valid_from", "valid_to", "blocked", "listed_host")).alias("rules"))
+        asked.withColumn("listed_host", F.explode(parents))
+        .join(validity_intervals(entries), "listed_host")
+        .where("valid_from < add_months(month, 1) and (valid_to is null or valid_to > month)")
+        .groupBy("url_host", "month")
+        .agg(F.collect_list(entry).alias("rules"))
     )
     held = F.filter(
         "rules",
@@ -58,6 +63,6 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
     verdict = F.array_max(held)
     blocked = F.coalesce(verdict.blocked, F.lit(False))
-    return at.join(rules, "url_host", "left").select(
+    return at.join(rules, ["url_host", "month"], "left").select(
         *own, "url_host", blocked.alias("blocked"), F.when(blocked, verdict.listed_host).alias("blocked_by")
     )

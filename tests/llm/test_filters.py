@@ -108,3 +108,26 @@ def test_captures_are_judged_by_the_list_at_their_time(spark):
     assert sorted(r["id"] for r in got.where("blocked").collect()) == [1, 2, 10]
     assert got.count() == len(captures) and {r["blocked_by"] for r in got.where("blocked").collect()} == {"bad.com"}
     assert spark.sql("SELECT 'http://me@Host.com.:8/a' AS u").select(host("u")).first()[0] == "host.com"
+
+
+def test_a_long_history_of_entries_matches_brute_force(spark):
+    rng = random.Random(5)
+    moment = lambda: dt.datetime(2022, 1, 1) + dt.timedelta(hours=rng.randrange(24 * 700))
+    hosts = ["site.com", "news.site.com", "a.news.site.com", "other.org"]
+    entries = [(rng.choice(hosts), rng.random() < 0.5, moment()) for _ in range(300)]
+    captures = [(i, rng.choice(hosts), moment()) for i in range(400)]
+    captures += [(400, "other.org", dt.datetime(2022, 3, 1)), (401, "site.com", dt.datetime(2030, 1, 1))]
+
+    def verdict(name, at):
+        while name:
+            known = [(when, blocked) for listed, blocked, when in entries if listed == name and when <= at]
+            if known:
+                return max(known)[1]
+            name = name.partition(".")[2]
+        return False
+
+    got = filter_urls(
+        spark.createDataFrame([(i, f"http://{name}/x", at) for i, name, at in captures], "id int, url string, fetched_at timestamp"),
+        spark.createDataFrame(entries, "host string, blocked boolean, listed_at timestamp"),
+    )
+    assert {r["id"]: r["blocked"] for r in got.collect()} == {i: verdict(name, at) for i, name, at in captures}
