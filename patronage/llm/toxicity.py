@@ -1,13 +1,17 @@
 """Toxicity by two Kneser-Ney character models, one of toxic and one of ordinary texts.
 
-Both models predict the next character from the ones before it.  They smooth
-rare contexts by shorter ones and, at the bottom, by counts that both share.
-Words that the toxic model explains much better are evidence; their excess of
-log-likelihood, divided by the length of the text, is calibrated into a
-probability.
+Both models predict the next character of a word from the ones before it.  They
+smooth rare contexts by shorter ones and, at the bottom, by counts that both share.
+
+Most words of a toxic text are ordinary.  So a toxic text is taken to draw each
+word from the toxic model with a small chance and else from the ordinary one.  By
+how much this explains the whole text better, divided by its length, is
+calibrated into a probability.  Every word counts: a few insults no clean text
+has weigh as much as many words that clean texts merely use more rarely.
 
 Characters are reduced to 32 symbols, so a model over four of them is a table of
-2**20 numbers however much text it was counted from.
+2**20 numbers however much text it was counted from.  Contexts of five characters
+are dealt by a hash over as many numbers again.
 """
 
 from __future__ import annotations
@@ -24,40 +28,45 @@ from patronage.llm.shared import held_out, possibly_in, stage
 #: Symbols of a context and the character after it.
 ORDER = 4
 SYMBOLS = 32
+#: Symbols of a long context, and the size of the tables of short and of long ones.
+LONG = 5
+TABLE = SYMBOLS**ORDER
 #: Taken from each count for what has not been seen.
 DISCOUNT = 0.75
-#: Log-likelihood by which the toxic model must explain a word better before it counts.
-#: Chance differences between two models of ordinary words stay below it.
-MARGIN = 6.0
-#: Steps of evidence per word that are calibrated separately, each twice the one before.
-STEPS = 24
+#: Occurrences in toxic texts at which half of a difference between the models is believed.
+DOUBT = 5
+#: Share of the words of a toxic text that come from the toxic model.
+TOXIC_WORDS = 0.02
+#: Steps of evidence per word that are calibrated separately; two of them double it.
+STEPS = 40
 #: Characters handled at a time.
 BLOCK = 1 << 20
 
 
 @cache
 def symbol_table():
-    """The symbol of each character up to U+02FF; letters lose case and accents."""
+    """The symbol of each character up to U+02FF: 0 between words, case is ignored.
+
+    Letters with accents and digits share the symbols after z.
+    """
     import numpy as np
 
-    table = np.full(0x300, 28, np.uint8)
+    table = np.zeros(0x300, np.uint8)
     for code in range(0x300):
-        base = unicodedata.normalize("NFD", chr(code).lower())[0]
-        if "a" <= base <= "z":
-            table[code] = ord(base) - 96
-        elif base.isspace():
-            table[code] = 0
-        elif base.isdigit():
-            table[code] = 27
-        elif not base.isalnum():
-            table[code] = 30
+        char = chr(code).lower()[0]
+        if "a" <= char <= "z":
+            table[code] = ord(char) - 96
+        elif char.isalnum():
+            table[code] = 27 + ord(char) % (SYMBOLS - 27)
     return table
 
 
 def contexts(text: str) -> Iterator:
-    """Codes of each character with the ones before it, for a block of text at a time.
+    """Codes of each character with the ones before it in its word, for a block of text at a time.
 
-    A block ends after a space where there is one, so that words stay whole.
+    The first row has the codes of short contexts, the second those of long ones.
+    Whatever separates two words counts as one space.  A block ends after a space
+    where there is one, so that words stay whole.
     """
     import numpy as np
 
@@ -67,12 +76,18 @@ def contexts(text: str) -> Iterator:
         if end < len(text):
             end = text.rfind(" ", start, end) + 1 or end
         codes = np.frombuffer(text[start:end].encode("utf-32-le", "surrogatepass"), np.uint32)
-        symbols = np.zeros(len(codes) + ORDER, np.int32)  # a space before and after
-        symbols[ORDER - 1 : -1] = table[np.minimum(codes, 0x2FF)]
-        found = symbols[: len(codes) + 1].copy()
-        for k in range(1, ORDER):
-            found = found * SYMBOLS + symbols[k : k + len(codes) + 1]
-        yield found
+        symbols = np.concatenate([[0], table[np.minimum(codes, 0x2FF)], [0]]).astype(np.int32)
+        symbols = symbols[1:][(symbols[1:] > 0) | (symbols[:-1] > 0)]
+        padded = np.concatenate([np.zeros(LONG, np.int32), symbols])
+        short, context, before = symbols.copy(), np.zeros(len(symbols), np.uint64), True
+        for k in range(1, LONG + 1):  # nothing from before the space ahead of the word
+            before = np.where(before, padded[LONG - k : len(padded) - k], 0)
+            context += before.astype(np.uint64) << np.uint64(5 * (k - 1))
+            if k < ORDER:
+                short += before * SYMBOLS**k
+        bucket = (context * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64) % (TABLE // SYMBOLS)
+        if len(symbols):
+            yield np.stack([short, TABLE + bucket * SYMBOLS + symbols])
         start = max(end, 1)
 
 
@@ -83,7 +98,7 @@ def count_contexts(labelled: DataFrame) -> DataFrame:
         import numpy as np
         import pyarrow as pa
 
-        counts = np.zeros((2, SYMBOLS**ORDER), np.int64)
+        counts = np.zeros((2, 2 * TABLE), np.int64)
         for batch in batches:
             for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
                 for codes in contexts(text.as_py() or ""):
@@ -119,51 +134,72 @@ def kneser_ney(counts, shared):
     return found
 
 
-def log_ratio(toxic, ordinary):
-    """Toxic over ordinary log-likelihood of each code, as a flat table.
+def model(toxic, ordinary):
+    """What :func:`gains` needs of the toxic and the ordinary counts.
+
+    For both: probabilities after short contexts, and after long ones the
+    discounted share of each character and the share left to short contexts.
+    Then the toxic counts of long contexts, by character and in all.
+    """
+    import numpy as np
+
+    shape, found = (SYMBOLS,) * ORDER, []
+    short = [counts[:TABLE].reshape(shape) for counts in (toxic, ordinary)]
+    for counts, own in zip((toxic, ordinary), short):
+        seen = counts[TABLE:].reshape(-1, SYMBOLS)
+        total = seen.sum(-1, keepdims=True)
+        share = np.maximum(seen - DISCOUNT, 0) / np.maximum(total, 1)
+        left = np.where(total > 0, DISCOUNT * (seen > 0).sum(-1, keepdims=True) / np.maximum(total, 1), 1)
+        found += [kneser_ney(own, short[0] + short[1]), share, left]
+    seen = toxic[TABLE:].reshape(-1, SYMBOLS)
+    return [a.astype(np.float32).ravel() for a in (*found, seen, seen.sum(-1))]
+
+
+def gains(codes, model):
+    """Toxic over ordinary log-likelihood of each character.
 
-    The toxic model has seen less text, so it finds anything new less
-    surprising.  That is no evidence: codes it has never seen count against it only.
+    A difference is believed as far as the character was seen, or should have
+    been seen, in toxic texts; chance differences of rare contexts nearly vanish.
+    The first character of a word tells little but the language, and counts nothing.
     """
     import numpy as np
 
-    shape = (SYMBOLS,) * ORDER
-    toxic, ordinary = toxic.reshape(shape), ordinary.reshape(shape)
-    both = toxic + ordinary
-    found = np.log(kneser_ney(toxic, both)) - np.log(kneser_ney(ordinary, both))
-    return np.where(toxic > 0, found, np.minimum(found, 0)).astype(np.float32).ravel()
+    short, long = codes[0], codes[1] - TABLE
+    bucket = long // SYMBOLS
+    toxic, ordinary = (share[long] + left[bucket] * lower[short] for lower, share, left in (model[:3], model[3:6]))
+    seen = model[6][long] + model[7][bucket] * ordinary
+    return np.where(short < SYMBOLS, 0, np.log(toxic / ordinary) * seen / (seen + DOUBT))
 
 
-def evidence(text: str, ratio) -> float:
-    """Log-likelihood by which words exceed the margin, per word of the text."""
+def evidence(text: str, model) -> float:
+    """Log-likelihood by which a toxic text explains the words better, per word."""
     import numpy as np
 
-    excess, words = 0.0, 0
+    total, words = 0.0, 0
     for codes in contexts(text):
-        ends = np.flatnonzero(codes % SYMBOLS == 0)  # the space after a word belongs to it
-        starts = np.concatenate([[0], ends[:-1] + 1])
-        gain = np.add.reduceat(ratio[codes], starts)
-        excess += float(np.maximum(gain - MARGIN, 0).sum())
-        words += int((ends > starts).sum())
-    return excess / max(words, 1)
+        ends = np.flatnonzero(codes[0] % SYMBOLS == 0)  # the space after a word belongs to it
+        gain = np.add.reduceat(gains(codes, model), np.concatenate([[0], ends[:-1] + 1]))
+        total += float(np.logaddexp(np.log(1 - TOXIC_WORDS), np.log(TOXIC_WORDS) + gain).sum())
+        words += len(ends)
+    return total / max(words, 1)
 
 
 def step(value: float) -> int:
     """The calibration step of an amount of evidence; 0 is none."""
     import math
 
-    return 0 if value <= 0 else min(STEPS - 1, max(1, STEPS - 4 + math.ceil(math.log2(value))))
+    return 0 if value <= 0 else min(STEPS - 1, max(1, STEPS - 8 + math.ceil(2 * math.log2(value))))
 
 
-def evidence_steps(docs: DataFrame, ratio, extra: str) -> DataFrame:
+def evidence_steps(docs: DataFrame, model, extra: str) -> DataFrame:
     """``extra`` (a long column) and the calibration ``step`` of every text."""
-    model = docs.sparkSession.sparkContext.broadcast(ratio)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         import pyarrow as pa
 
         for batch in batches:
-            steps = [step(evidence(text.as_py() or "", model.value)) for text in batch.column("text")]
+            steps = [step(evidence(text.as_py() or "", shared.value)) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column(extra).cast(pa.int64()), pa.array(steps, pa.int32())], [extra, "step"])
 
     return docs.select("text", extra).mapInArrow(run, f"{extra} long, step int")
@@ -195,7 +231,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fit(docs: DataFrame, labels: DataFrame):
-    """Learn the table of log ratios and the calibration from all labelled texts.
+    """Learn the models and the calibration from all labelled texts.
 
     The calibration uses every labelled text with a model of the other half of
     them, so that no text is judged by its own counts.
@@ -203,18 +239,18 @@ def fit(docs: DataFrame, labels: DataFrame):
     import numpy as np
 
     texts = labelled_texts(docs, labels).withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int"))
-    tables = np.zeros((2, 2, SYMBOLS**ORDER), np.int64)
+    tables = np.zeros((2, 2, 2 * TABLE), np.int64)
     for half in (0, 1):
-        rows = count_contexts(texts.where(F.col("half") == half)).toPandas()  # at most 2**21 rows
+        rows = count_contexts(texts.where(F.col("half") == half)).toPandas()  # at most 2**22 rows
         tables[half, rows.toxic, rows.code] = rows.n
     found = []
     for half in (0, 1):
-        other = log_ratio(tables[1 - half, 1], tables[1 - half, 0])
+        other = model(tables[1 - half, 1], tables[1 - half, 0])
         own = texts.where(F.col("half") == half)
         steps = evidence_steps(own, other, "toxic").groupBy("step").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
         found += steps.collect()
     chance = calibrate([r.step for r in found], [r.toxic for r in found], [r.n for r in found])
-    return log_ratio(tables[:, 1].sum(0), tables[:, 0].sum(0)), chance
+    return model(tables[:, 1].sum(0), tables[:, 0].sum(0)), chance
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -224,7 +260,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     scores like a text without evidence.  Without any labels every score is 0.
     Repeated rows come back repeated.
     """
-    ratio, chance = fit(docs, labels)
+    learnt, chance = fit(docs, labels)
     scores = F.element_at(F.array(*map(F.lit, chance)), F.col("step") + 1)
-    found = evidence_steps(docs, ratio, "doc_id").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), scores.alias("score"))
+    found = evidence_steps(docs, learnt, "doc_id").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), scores.alias("score"))
     return found.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -75,12 +75,31 @@ def test_toxicity_without_labels_or_documents(spark):
     assert toxicity.score_toxicity(docs.where("false"), labels).count() == 0
 
 
+def test_words_that_clean_texts_use_more_rarely_tell_toxic_texts(spark):
+    draw = random.Random(4)
+    parts = "ka lo mi ru te bo sa ni da ko pe mi lu tu gé".split()
+    rows, labels = [], []
+    for i in range(1200):
+        toxic = i % 6 == 0
+        words = ["".join(draw.choices(parts, k=draw.randint(1, 4))) for _ in range(200)]
+        for n in range(200):
+            if draw.random() < (0.04 if toxic else 0.001):
+                words[n] = "gébosa" + words[n]
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(toxic)))
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    got = toxicity.score_toxicity(docs, labels).where("held_out").collect()
+    assert np.mean([r["predicted"] for r in got if r["doc_id"] % 6 == 0]) > 0.9
+    assert np.mean([r["predicted"] for r in got if r["doc_id"] % 6]) < 0.05
+
+
 def test_blocks_of_a_text_give_the_same_contexts(monkeypatch):
     text = "some words, Größe and more " * 20
-    whole = toxicity.evidence(text, np.linspace(-3, 9, toxicity.SYMBOLS**toxicity.ORDER, dtype=np.float32))
+    model = toxicity.model(*np.random.default_rng(1).poisson(3, (2, 2 * toxicity.TABLE)))
+    codes, whole = np.hstack([*toxicity.contexts(text)]), toxicity.evidence(text, model)
     monkeypatch.setattr(toxicity, "BLOCK", 40)
-    parts = toxicity.evidence(text, np.linspace(-3, 9, toxicity.SYMBOLS**toxicity.ORDER, dtype=np.float32))
-    assert abs(whole - parts) < 0.25 * whole
+    assert np.array_equal(codes, np.hstack([*toxicity.contexts(text)]))
+    assert np.isclose(whole, toxicity.evidence(text, model))
 
 
 def test_probabilities_of_a_context_add_up():
