@@ -45,19 +45,20 @@ BLOCK = 1 << 20
 
 @cache
 def symbol_table():
-    """The symbol of each character up to U+02FF: 0 between words, case is ignored.
+    """The symbol of each character up to U+FFFF: 0 between words, case is ignored.
 
-    Letters with accents and digits share the symbols after z.
+    Latin letters with accents and digits share the symbols after z.  Letters and
+    marks of other scripts are spread over all symbols but 0.
     """
     import numpy as np
 
-    table = np.zeros(0x300, np.uint8)
-    for code in range(0x300):
+    table = np.zeros(0x10000, np.uint8)
+    for code in range(0x10000):
         char = chr(code).lower()[0]
         if "a" <= char <= "z":
             table[code] = ord(char) - 96
-        elif char.isalnum():
-            table[code] = 27 + ord(char) % (SYMBOLS - 27)
+        elif char.isalnum() or unicodedata.category(char)[0] == "M":
+            table[code] = 27 + ord(char) % (SYMBOLS - 27) if code < 0x300 else 1 + ord(char) % (SYMBOLS - 1)
     return table
 
 
@@ -76,7 +77,8 @@ def contexts(text: str) -> Iterator:
         if end < len(text):
             end = text.rfind(" ", start, end) + 1 or end
         codes = np.frombuffer(text[start:end].encode("utf-32-le", "surrogatepass"), np.uint32)
-        symbols = np.concatenate([[0], table[np.minimum(codes, 0x2FF)], [0]]).astype(np.int32)
+        known = np.where(codes < 0x10000, table[codes & 0xFFFF], 1 + codes % (SYMBOLS - 1))
+        symbols = np.concatenate([[0], known, [0]]).astype(np.int32)
         symbols = symbols[1:][(symbols[1:] > 0) | (symbols[:-1] > 0)]
         padded = np.concatenate([np.zeros(LONG, np.int32), symbols])
         short, context, before = symbols.copy(), np.zeros(len(symbols), np.uint64), True

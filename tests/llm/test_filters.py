@@ -102,6 +102,12 @@ def test_blocks_of_a_text_give_the_same_contexts(monkeypatch):
     assert np.isclose(whole, toxicity.evidence(text, model))
 
 
+def test_words_of_any_script_differ():
+    for one, other in (("собака", "машина"), ("σκύλος", "πόλεμο"), ("كلب", "بيت"), ("犬猫", "山川"), ("𠀀𠀁", "𠀂𠀃")):
+        assert not np.array_equal(*(np.hstack([*toxicity.contexts(word)]) for word in (one, other)))
+    assert np.array_equal(*(np.hstack([*toxicity.contexts(word)]) for word in ("Собака", "собака!")))
+
+
 def test_probabilities_of_a_context_add_up():
     draw = np.random.default_rng(1)
     counts = draw.poisson(0.02, (toxicity.SYMBOLS,) * toxicity.ORDER)
