@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from patronage.llm import maxscore, queries
-from patronage.llm.main_text import extract_main_text, shared_lines
+from patronage.llm.main_text import extract_main_text, shared_lines, text_lines
 
 
 def common(a, b):
@@ -52,6 +52,11 @@ def test_main_text_with_and_without_an_article(spark):
     assert extract_main_text(table.where("false")).count() == 0
 
 
+def test_text_after_a_script_with_a_comparison_stays():
+    page = "<script>for(i=0;i<n;i++)f('</p>');</SCRIPT ><article>story</article><style>a<b</style><p>end<script>x<y"
+    assert text_lines(page) == [(2, "story"), (1, "end")]
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_neighbours_match_the_statement(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
