@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from patronage.llm import maxscore, queries
-from patronage.llm.main_text import extract_main_text, shared_lines, text_lines
+from patronage.llm.main_text import extract_main_text, main_text, shared_lines, text_lines
 
 
 def common(a, b):
@@ -57,6 +57,13 @@ def test_text_after_a_script_with_a_comparison_stays():
     assert text_lines(page) == [(2, "story"), (1, "end")]
 
 
+def test_an_article_stays_whatever_is_wrapped_around_it():
+    story = "<div class=menu>menu</div>{}<p>story</p><div class=comments><article>first!</article></div></article><aside><article>teaser</article></aside>"
+    for start in ("<div class='site has-sidebar'>", "<div class='no-comments'>", "<form id=aspnetForm>", "<form><div class=widget>", ""):
+        for article in ("<article>", "<article class='post no-sidebar'>"):
+            assert main_text(text_lines(start + story.format(article)), []) == "story"
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_neighbours_match_the_statement(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
