@@ -29,9 +29,9 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; texts without a letter go."""
+    """Keep documents whose language can be told; texts without a letter or without any known n-gram go."""
     found = stage(language.identify_language(docs), "languages")
-    return without(docs, found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id"))
+    return without(docs, found.where("score = 0").select("doc_id"))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -28,3 +28,9 @@ def test_columns_of_any_name_and_empty_tables_pass(spark, odd):
     assert [r["doc_id"] for r in P.known_language(spark, docs, odd).collect()] in ([1], [])
     for _, apply in P.STAGES:
         assert apply(spark, docs.where("false"), odd).count() == 0
+
+
+def test_texts_in_an_unlearnt_script_have_no_known_language(spark, odd):
+    rows = [(i, "ein kurzer text", "de") for i in range(8)] + [(8, "σκύλος και γάτα", None), (9, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in P.known_language(spark, docs, odd).collect()} == set(range(8))
