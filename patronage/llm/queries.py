@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import bpe, exact_dedup, language, main_text, maxscore, packing, simhash_dedup, token_files, toxicity
+from patronage.llm import alignment, bpe, exact_dedup, language, main_text, maxscore, packing, simhash_dedup
+from patronage.llm import substring_dedup, token_files, toxicity
 from patronage.session import fresh_dir
 from patronage.sources.tables import read_table
 
@@ -98,3 +99,15 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     vectors = maxscore.integer_vectors(read_table(spark, data_dir, "embeddings"))
     return maxscore.top_k(vectors, F.col("vec_id") % 100 == 0).withColumn("rank", F.col("rank").cast("int"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model line up in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return alignment.alignment_report(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 13 words or more that an earlier one holds."""
+    kept = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
