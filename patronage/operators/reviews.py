@@ -17,6 +17,7 @@ from patronage.functions.text import (
     to_flag,
     tokens,
 )
+from patronage.session import stage
 
 
 def classify_reviews(
@@ -61,6 +62,11 @@ def clean_word_frame(words: DataFrame) -> DataFrame:
     return words.select(cleaned.alias("word")).where(F.col("word") != "").distinct()
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Rows with a ``_row`` number, staged: computed twice, a shuffled input would be numbered differently."""
+    return stage(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered-reviews")
+
+
 def review_tokens_dropping(feed: DataFrame, words: DataFrame) -> DataFrame:
     """Tokens of each review minus the words of a one-column word DataFrame, order and repeats kept.
 
@@ -68,7 +74,7 @@ def review_tokens_dropping(feed: DataFrame, words: DataFrame) -> DataFrame:
     put together again.  Spark broadcasts a short list and splits frequent
     words otherwise.  Regrouping gathers one review's tokens at a time.
     """
-    rows = feed.select("review_id", "review_str").withColumn("_row", F.monotonically_increasing_id())
+    rows = numbered(feed.select("review_id", "review_str"))
     exploded = rows.select("_row", F.posexplode(tokens(F.col("review_str"))).alias("_pos", "word"))
     kept = exploded.join(clean_word_frame(words), "word", "left_anti")
     regrouped = kept.groupBy("_row").agg(
@@ -83,7 +89,7 @@ def keyword_list_flag(feed: DataFrame, keywords: DataFrame) -> DataFrame:
 
     Keywords that are stop words never match.
     """
-    rows = feed.select("review_id", "cid", "review_str").withColumn("_row", F.monotonically_increasing_id())
+    rows = numbered(feed.select("review_id", "cid", "review_str"))
     cleaned = F.array_distinct(remove_words(tokens(F.col("review_str")), ENGLISH_STOP_WORDS))
     found = rows.select("_row", F.explode(cleaned).alias("word")).join(clean_word_frame(keywords), "word", "left_semi")
     flagged = rows.join(found.select("_row").distinct().withColumn("_found", F.lit(True)), "_row", "left")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from patronage.functions.keys import month_of
 from patronage.operators import purchases as P
 from patronage.operators.ranking import rank_desc, top_k
+from patronage.operators.returns import match_returns
 from patronage.sources.tables import read_table
 
 
@@ -311,3 +312,11 @@ WITH basket AS (
 SELECT stock_code, other_code, suggestion_rank, invoices_together, invoices_together / baskets AS share
 FROM ranked JOIN held USING (stock_code) WHERE suggestion_rank <= 10
 """
+
+
+def returns_matched_to_purchases_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each return, the purchases it takes back, oldest first.
+
+    See :func:`patronage.operators.returns.match_returns`.
+    """
+    return match_returns(_lines(spark, data_dir))

@@ -9,6 +9,8 @@ from patronage.functions.keys import customer_key, key_issue, month_of
 from patronage.functions.text import ENGLISH_STOP_WORDS, remove_words, tokens
 from patronage.operators import purchases as P
 from patronage.operators import reviews as R
+from patronage.operators.audience import audience_overlap, monthly_audience
+from patronage.session import stage
 from patronage.sources.tables import read_table
 
 
@@ -340,3 +342,29 @@ SELECT token, COUNT(*) AS reviews, CAST(SUM(positive) AS BIGINT) AS positive_rev
        token IN (SELECT lower(regexp_replace(word, '^\\s+|\\s+$', '', 'g')) FROM word_lists WHERE list_name = 'keyword') AS is_keyword
 FROM words GROUP BY token
 """
+
+
+def buyer_reviewer_overlap_by_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, estimated numbers of customers who bought, reviewed, did both or either.
+
+    The monthly summaries are stored first; the estimates come from them alone.
+    """
+    summaries = monthly_audience(read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "review_feed"))
+    return audience_overlap(stage(summaries, "monthly-audience"), "month")
+
+
+BUYER_REVIEWER_OVERLAP_BY_MONTH_SQL = """
+WITH keyed AS (
+    SELECT strftime(delivered_at, '%Y-%m') AS month, regexp_replace(regexp_replace(cid, '^\\s+|\\s+$', '', 'g'), '\\.[0-9]+$', '') AS core
+    FROM review_feed
+), buyers AS (
+    SELECT DISTINCT strftime(invoice_date, '%Y-%m') AS month, customer_id AS id FROM invoice_lines
+    WHERE quantity > 0 AND customer_id IS NOT NULL AND invoice_date IS NOT NULL
+), reviewers AS (
+    SELECT DISTINCT month, TRY_CAST(core AS INT) AS id FROM keyed
+    WHERE regexp_full_match(core, '[+-]?[0-9]+') AND TRY_CAST(core AS INT) IS NOT NULL
+)
+SELECT coalesce(b.month, r.month) AS month, count(b.id) AS buyers, count(r.id) AS reviewers,
+       count(*) FILTER (b.id IS NOT NULL AND r.id IS NOT NULL) AS buyers_and_reviewers, count(*) AS buyers_or_reviewers
+FROM buyers b FULL JOIN reviewers r ON b.month = r.month AND b.id = r.id GROUP BY 1
+"""

@@ -123,3 +123,18 @@ def test_word_lists_of_any_size_work(spark):
 def test_a_final_dot_without_digits_is_no_number(spark):
     df = spark.createDataFrame([("7.",), ("7.0",), ("7",)], "cid string")
     assert [r[0] for r in df.select(customer_key(F.col("cid"))).collect()] == [None, 7, 7]
+
+
+def test_word_lists_fit_reviews_that_were_shuffled(spark):
+    """Rows keep their own tokens and flags, whatever order a shuffle gives them."""
+    from patronage.operators.reviews import keyword_list_flag, review_tokens_dropping
+
+    rows = [(i, f"c{i}", f"word{i} the {'good' if i % 3 == 0 else 'fair'}") for i in range(3000)]
+    feed = spark.createDataFrame(rows, "review_id long, cid string, review_str string")
+    words = spark.createDataFrame([("the",)], "word string")
+    keywords = spark.createDataFrame([("good",)], "word string")
+    for shuffled in (feed.repartition(7), feed.groupBy("review_id", "cid").agg({"review_str": "max"}).toDF("review_id", "cid", "review_str")):
+        found = {r.review_id: r.tokens for r in review_tokens_dropping(shuffled, words).collect()}
+        assert found == {i: [f"word{i}", text.split()[2]] for i, _, text in rows}
+        flags = {r.review_id: r.positive_review for r in keyword_list_flag(shuffled, keywords).collect()}
+        assert flags == {i: int(i % 3 == 0) for i, *_ in rows}
