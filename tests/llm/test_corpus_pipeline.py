@@ -21,11 +21,12 @@ def test_stages_keep_clean_documents_and_all_columns(spark, odd):
     assert kept["near duplicates"] == {10**6 + 1}
     tokens = P.STAGES[-1][1](spark, docs, odd)
     assert tokens.select("doc_id").distinct().count() == docs.count()
+    assert tokens.where("length(ids) <> 4 * length").isEmpty()  # whole ids, ready to train on
 
 
 def test_columns_of_any_name_and_empty_tables_pass(spark, odd):
     docs = spark.createDataFrame([(1, "ein text", "de", 1), (2, None, None, 2)], "doc_id long, text string, lang string, filter_hit int")
-    assert [r["doc_id"] for r in P.known_language(spark, docs, odd).collect()] in ([1], [])
+    assert [r["doc_id"] for r in P.known_language(spark, docs, odd).collect()] == [1]
     for _, apply in P.STAGES:
         assert apply(spark, docs.where("false"), odd).count() == 0
 
@@ -34,3 +35,11 @@ def test_texts_in_an_unlearnt_script_have_no_known_language(spark, odd):
     rows = [(i, "ein kurzer text", "de") for i in range(8)] + [(8, "σκύλος και γάτα", None), (9, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in P.known_language(spark, docs, odd).collect()} == set(range(8))
+
+
+def test_a_row_given_many_times_is_kept_once(spark, odd):
+    rows = [(1, "one Text")] * 3 + [(2, "another")] * 2 + [(3, "One text"), (4, None), (4, None), (5, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = P.distinct_texts(spark, docs, odd)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 4, 5]
+    assert sorted(r["doc_id"] for r in P.distinct_content(spark, kept, odd).collect()) == [2, 3, 4, 5]
