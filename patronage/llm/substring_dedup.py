@@ -24,6 +24,8 @@ CELLS = 1 << 28
 SLICE = 1 << 22
 #: Windows handled at a time, and compared in one group.
 WINDOWS = 1 << 22
+#: Groups at the least, so that small inputs are spread as well.
+GROUPS = 64
 #: Bytes of text handled at a time.
 BLOCK = 1 << 23
 #: Odd factors of the two window hashes.
@@ -146,7 +148,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     bits, total = merged_sketch(texts, window)
     sketch = docs.sparkSession.sparkContext.broadcast(bits)
-    shards = 1 << (total // WINDOWS).bit_length()
+    shards = max(GROUPS, 1 << (total // WINDOWS).bit_length())
 
     def ask(batches):
         import pyarrow as pa
