@@ -20,6 +20,7 @@ import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ DISCOUNT = 0.75
 #: Occurrences in toxic texts at which half of a difference between the models is believed.
 DOUBT = 5
 #: Share of the words of a toxic text that come from the toxic model.
-TOXIC_WORDS = 0.02
+TOXIC_WORDS = 0.005
 #: Steps of evidence per word that are calibrated separately; two of them double it.
 STEPS = 40
 #: Characters handled at a time.
@@ -193,9 +194,8 @@ def step(value: float) -> int:
     return 0 if value <= 0 else min(STEPS - 1, max(1, STEPS - 8 + math.ceil(2 * math.log2(value))))
 
 
-def evidence_steps(docs: DataFrame, model, extra: str) -> DataFrame:
-    """``extra`` (a long column) and the calibration ``step`` of every text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def evidence_steps(docs: DataFrame, shared: Broadcast, extra: str) -> DataFrame:
+    """``extra`` (a long column) and the calibration ``step`` of every text, by a broadcast model."""
 
     def run(batches):
         import pyarrow as pa
@@ -240,17 +240,21 @@ def fit(docs: DataFrame, labels: DataFrame):
     """
     import numpy as np
 
+    spark = docs.sparkSession
     texts = labelled_texts(docs, labels).withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int"))
     tables = np.zeros((2, 2, 2 * TABLE), np.int64)
     for half in (0, 1):
-        rows = count_contexts(texts.where(F.col("half") == half)).toPandas()  # at most 2**22 rows
-        tables[half, rows.toxic, rows.code] = rows.n
+        rows = count_contexts(texts.where(F.col("half") == half)).toArrow()  # at most 2**23 rows
+        code, toxic, n = (column.to_numpy() for column in rows.columns)
+        tables[half, toxic, code] = n
+        del rows, code, toxic, n  # the driver holds one half at a time
     found = []
     for half in (0, 1):
-        other = model(tables[1 - half, 1], tables[1 - half, 0])
+        other = spark.sparkContext.broadcast(model(tables[1 - half, 1], tables[1 - half, 0]))
         own = texts.where(F.col("half") == half)
         steps = evidence_steps(own, other, "toxic").groupBy("step").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
         found += steps.collect()
+        other.destroy()
     chance = calibrate([r.step for r in found], [r.toxic for r in found], [r.n for r in found])
     return model(tables[:, 1].sum(0), tables[:, 0].sum(0)), chance
 
@@ -263,6 +267,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     Repeated rows come back repeated.
     """
     learnt, chance = fit(docs, labels)
+    learnt = docs.sparkSession.sparkContext.broadcast(learnt)
     scores = F.element_at(F.array(*map(F.lit, chance)), F.col("step") + 1)
     found = evidence_steps(docs, learnt, "doc_id").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), scores.alias("score"))
     return found.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
