@@ -14,18 +14,28 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.pieces import byte_letters, load
+from patronage.llm.pieces import LATIN, byte_letters, load
 from patronage.llm.shared import stage
 
-#: A space and what follows up to the next space after a word.  Both tokenizers
-#: always cut there, so the tokens of such a unit depend on the unit alone.
-UNIT = re.compile(r" (?:[^ ]++|(?<=\s) )*+")
-#: Aligned units remembered per Python worker (about 300 MB), then the table starts afresh.
-TABLE_UNITS = 300_000
+#: A Latin word, marks that end it, or else a space and what follows up to the next
+#: space after a word.  Both tokenizers cut between such units, whatever stands there.
+UNIT = re.compile(rf" [{LATIN}]++(?=[ .,;:!?]|$)|(?<=[{LATIN}])[.,;:!?]++(?= |$)| ?(?:[^ ]++|(?<=\s) )++| ")
+#: The same for a tokenizer B with tokens of a letter and a mark.
+WIDE_UNIT = re.compile(r" (?:[^ ]++|(?<=\s) )*+")
+#: A place inside a text where one unit surely ends.
+CUT = re.compile(r"(?<=\S) ")
+#: Characters handled at a time.
+BLOCK = 1 << 20
+#: Aligned units remembered per Python worker (about 400 MB), then the table starts afresh.
+TABLE_UNITS = 500_000
+
+#: Pairs of ids whose counts are broadcast (about 100 MB); more of them are joined by shuffling.
+BROADCAST_PAIRS = 1 << 21
 
 PER_DOCUMENT = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -54,59 +64,77 @@ class Aligner:
                 by_bytes[own] = i
         #: For each id of A the id of B with the same bytes, or -1.
         self.same = [by_bytes.get(own, -1) for own in self.a_bytes]
-        self.table: dict[str, tuple | None] = {}
+        mixed = re.compile(rf"[{LATIN}][.,;:!?]|.\n|\n.", re.S)
+        self.unit = WIDE_UNIT if any(mixed.search(own.decode("utf-8", "replace")) for own in self.b_bytes) else UNIT
+        self.letters = str.maketrans({chr(b): letter for letter, b in letters.items()})
+        self.table: dict[str, tuple] = {}
 
     def piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def align(self, unit: str) -> tuple | None:
-        """Numbers of tokens of A and B, the links, and the groups as text; None if bytes are lost.
+    def encode(self, unit: str) -> tuple[list[int], list[int]]:
+        """The ids of A and of B for a unit, as they are inside a text."""
+        if unit[1:].isalpha() and len(unit) < 1000:  # one word: A's merges alone decide
+            a = [token.id for token in self.a.model.tokenize(unit.encode().decode("latin-1").translate(self.letters))]
+        else:
+            a = self.a.encode(unit, add_special_tokens=False).ids
+        if unit == " ":
+            return a, [self.b.piece_to_id("▁")]
+        # B puts a space before a text.  A line break in between keeps it apart.
+        return a, self.b.encode(unit[1:]) if unit[0] == " " else self.b.encode(f"\n{unit}")[2:]
+
+    def align(self, unit: str) -> tuple[int, int, int, tuple, str]:
+        """Numbers of tokens of A and B and of groups, the links, and the groups as text.
 
         Links of ids with the same bytes are given by A's id, the others by
-        ``-1 - (a * size of B + b)``.
+        ``-1 - (a * size of B + b)``.  Where a tokenizer loses bytes there are no groups.
         """
-        if unit in self.table:
-            return self.table[unit]
-        if len(self.table) >= TABLE_UNITS:
-            self.table.clear()
-        a = self.a.encode(unit, add_special_tokens=False).ids
-        b = self.b.encode(unit[1:]) or [self.b.piece_to_id("▁")]  # B adds the space, but not to nothing
-        whole = unit.encode("utf-8", "replace")
-        found = None
-        if b"".join(map(self.a_bytes.__getitem__, a)) == whole == b"".join(map(self.b_bytes.__getitem__, b)):
-            links, groups, i, j = [], [], 0, 0
-            a_end, b_end, a_from, b_from = len(self.a_bytes[a[0]]), len(self.b_bytes[b[0]]), 0, 0
-            while True:
-                links.append(a[i] if self.same[a[i]] == b[j] else -1 - (a[i] * len(self.b_bytes) + b[j]))
-                at = min(a_end, b_end)
-                if a_end == b_end:
-                    groups.append(f"{','.join(map(str, a[a_from : i + 1]))}|{','.join(map(str, b[b_from : j + 1]))}")
-                    a_from, b_from = i + 1, j + 1
-                if at == len(whole):
-                    break
-                if a_end == at:
-                    i += 1
-                    a_end += len(self.a_bytes[a[i]])
-                if b_end == at:
-                    j += 1
-                    b_end += len(self.b_bytes[b[j]])
-            found = len(a), len(b), tuple(links), len(groups), ";".join(groups)
-        self.table[unit] = found
-        return found
+        a, b = self.encode(unit)
+        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        whole = unit.encode()
+        if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
+            return 0, 0, 0, (), ""
+        links, groups, i, j, a_from, b_from = [], [], 0, 0, 0, 0
+        a_end, b_end = len(a_parts[0]), len(b_parts[0])
+        while True:
+            links.append(a[i] if self.same[a[i]] == b[j] else -1 - (a[i] * len(self.b_bytes) + b[j]))
+            step = a_end - b_end
+            if step <= 0:
+                i += 1
+            if step >= 0:
+                j += 1
+            if step == 0:
+                groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
+                if i == len(a):
+                    return len(a), len(b), len(groups), tuple(links), ";".join(groups)
+                a_from, b_from = i, j
+            if step <= 0:
+                a_end += len(a_parts[i])
+            if step >= 0:
+                b_end += len(b_parts[j])
 
     def align_text(self, text: str | None) -> tuple:
         """The fields of :data:`PER_DOCUMENT` after ``doc_id`` for a whole text."""
-        n_a = n_b = n_groups = 0
-        digest, links = hashlib.sha256(), {}
-        for unit in UNIT.finditer(f" {text}") if text else ():
-            found = self.align(unit[0])
-            if found is None:
-                return 0, 0, 0, 0, "", [], [], [], []
-            digest.update((f";{found[4]}" if n_groups else found[4]).encode())
-            n_a, n_b, n_groups = n_a + found[0], n_b + found[1], n_groups + found[3]
-            for link in found[2]:
-                links[link] = links.get(link, 0) + 1
+        n_a = n_b = n_groups = start = 0
+        digest, links, text = hashlib.sha256(), {}, f" {text}" if text else ""
+        while start < len(text):
+            cut = CUT.search(text, start + BLOCK) if len(text) > start + BLOCK else None
+            end = cut.start() if cut else len(text)
+            if len(self.table) > TABLE_UNITS:
+                self.table.clear()
+            units = self.unit.findall(text[start:end])
+            for unit, times in Counter(units).items():
+                found = self.table.get(unit)
+                if found is None:
+                    found = self.table[unit] = self.align(unit)
+                if not found[2]:
+                    return 0, 0, 0, 0, "", [], [], [], []
+                n_a, n_b, n_groups = n_a + times * found[0], n_b + times * found[1], n_groups + times * found[2]
+                for link in found[3]:
+                    links[link] = links.get(link, 0) + times
+            digest.update((";" * (start > 0) + ";".join([self.table[unit][4] for unit in units])).encode())
+            start = end
         same = [link for link in links if link >= 0]
         other = [link for link in links if link < 0]
         return (
@@ -208,6 +236,8 @@ def alignment_report(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     counts = link_counts(aligned, aligner)
     pair = F.col("a") * len(aligner.b_bytes) + F.col("b")
     other = counts.where("not same_bytes").select(pair.alias("other"), "documents", F.col("best").cast("long").alias("best"))
+    if other.limit(BROADCAST_PAIRS + 1).count() <= BROADCAST_PAIRS:
+        other = F.broadcast(other)
     linked = aligned.select("row", F.inline(F.arrays_zip("other", "other_links"))).join(other, "other")
     irregular = linked.select("row", F.expr("documents * other_links").alias("count_sum"), F.expr("best * other_links").alias("n_best"))
     sums = score_same(aligned, counts, len(aligner.same)).union(irregular).groupBy("row").agg(
