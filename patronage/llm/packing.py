@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.pieces import PieceEncoder
+from patronage.llm.pieces import BLOCK, TABLE_PIECES, PieceEncoder
 
 
 def binary_lengths(tokens: int, sequence: int) -> list[int]:
@@ -20,7 +20,8 @@ def binary_lengths(tokens: int, sequence: int) -> list[int]:
     return [sequence] * full + [1 << k for k in range(rest.bit_length() - 1, -1, -1) if rest >> k & 1]
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, sequence: int = 4096) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, sequence: int = 4096,
+                   table_pieces: int = TABLE_PIECES, block: int = BLOCK) -> DataFrame:
     """Cut every document into power-of-two pieces of at most ``sequence`` tokens.
 
     ``sequence`` must be a power of two.  Returns one row per piece: ``doc_id``,
@@ -28,7 +29,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, sequen
     little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and
     ``offset`` in the sequence (always 0).  ``end_id`` closes each document, so
     a null or empty text makes one piece of one token.  Repeated rows are
-    packed repeatedly; other columns are ignored.
+    packed repeatedly; other columns are ignored.  ``table_pieces`` bounds the words
+    that each Python worker remembers, ``block`` the bytes of text it encodes at a
+    time; less of them takes less memory and more time.
     """
     if sequence < 1 or sequence & (sequence - 1):
         raise ValueError("sequence must be a power of two")
@@ -36,7 +39,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, sequen
     def run(batches):
         import pyarrow as pa
 
-        encoder = PieceEncoder(tokenizer_path)
+        encoder = PieceEncoder(tokenizer_path, table_pieces, block)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             names = batch.column("doc_id").to_pylist()
@@ -51,7 +54,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, sequen
                     rows.append((names[i], at, length, whole[4 * at : 4 * (at + length)], tokens))
                     at += length
                 held += len(whole)
-                if held > 1 << 24:
+                if held > 4 * block:
                     yield to_batch(pa, rows)
                     rows, held = [], 0
             yield to_batch(pa, rows)
