@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from patronage.llm import exact_dedup, language, packing, simhash_dedup, toxicity
 from patronage.llm.queries import tokenizer_file
-from patronage.llm.shared import possibly_in, stage
+from patronage.llm.shared import lower_ascii, possibly_in, stage
 from patronage.sources.tables import read_table
 
+#: Words that each Python worker remembers and bytes that it encodes at a time while
+#: packing; the sequences being written need memory too.
+PACKING_MEMORY = {"table_pieces": 100_000, "block": 1 << 20}
+
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``dropped``.
@@ -40,9 +44,19 @@ def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return without(docs, found.where("predicted = 1").select("doc_id"))
 
 
+def once(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``docs`` with one row for each text of the ``doc_id`` values in ``repeated``."""
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    checked = possibly_in(rows, "doc_id", repeated)
+    copies = checked.where("filter_hit").withColumn("same", lower_ascii(F.coalesce("row.text", F.lit(""))))
+    return checked.where("not filter_hit").select("row.*").union(copies.dropDuplicates(["doc_id", "same"]).select("row.*"))
+
+
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the largest id, of each set of equal texts."""
-    return without(docs, exact_dedup.exact_duplicates(docs).where("doc_id <> keep_id").select("doc_id"))
+    """Keep one document, the one with the largest id, of each set of equal texts; of repeated rows, one."""
+    found = exact_dedup.exact_duplicates(docs)
+    repeated = found.where("doc_id = keep_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    return once(without(docs, found.where("doc_id <> keep_id").select("doc_id")), repeated)
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,8 +66,8 @@ def distinct_content(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token sequences of all documents."""
-    return packing.packing_digests(packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json")))
+    """Token sequences of all documents, with their ``ids``."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), **PACKING_MEMORY)
 
 
 STAGES = [
