@@ -84,3 +84,11 @@ def test_search_with_ties_sparse_and_odd_vectors(spark, monkeypatch):
         own = sorted((r["rank"], -r["score"], r["vec_id"]) for r in got if r["query_id"] == query)
         assert own == [(n + 1, *row) for n, row in enumerate(best)]
     assert maxscore.top_k(maxscore.integer_vectors(table.where("false")), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_stray_quotes_in_tags_and_items_left_open():
+    """Made-up pages with markup that browsers accept."""
+    text = lambda page: main_text(text_lines(page), [])
+    assert text("""<article><p title="5" wide">story</p><p data-x=it's>more</p><p title="a > b">end</p></article>""") == "story more end"
+    assert text("""<article><ul><li class="share">share me<li>keep</ul><p>end</p></article>""") == "keep end"
+    assert text("<article><p>a</p>" + "<b x='" * 5000) .startswith("a")
