@@ -124,6 +124,25 @@ def test_jdbc_round_trip_in_process_database(spark):
     assert jdbc.read_purchases(spark, url, "user_purchase").count() == 8
 
 
+def test_database_parts_follow_customers_and_split_hot_ones(spark):
+    # Made-up purchases: one customer and the rows without one hold most lines.
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:8]};create=true"
+    login = {"user": "shop", "password": "made-up"}
+    day = dt.datetime(2023, 5, 1)
+    rows = [
+        (str(n), "A", "x", 1, None if n % 10 == 0 else day + dt.timedelta(hours=n % 24), Decimal("1.000"), customer, "France")
+        for customer, lines in ((7, 60), (None, 60), (-2_000_000_000, 3), (2_000_000_000, 4), (8, 5), (9, 6))
+        for n in range(lines)
+    ]
+    src = spark.createDataFrame(rows, PURCHASE)
+    src.write.format("jdbc").option("url", url).option("dbtable", "user_purchase").options(**login).save()
+    parts = jdbc.read_parts(spark, url, "user_purchase", 12, login)
+    assert all('"customer_id"' in part for part in parts)
+    back = jdbc.read_purchases(spark, url, "user_purchase", 12, login)
+    assert _bag(back) == _bag(src)
+    assert max(r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()) <= 12
+
+
 def test_jdbc_append_refuses_rows_over_the_limits(spark):
     url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:8]};create=true"
     src = _odd_purchases(spark).withColumn("invoice_number", F.lit("12345678901"))
