@@ -30,7 +30,9 @@ def match_returns(lines: DataFrame) -> DataFrame:
     """
     known = lines.where("customer_id is not null and stock_code is not null and invoice_date is not null and quantity <> 0")
     units = F.abs(F.col("quantity").cast("long"))
-    moves = known.groupBy(
+    # What a customer never returned needs no counting.
+    returned = known.where("quantity < 0").select(*PRODUCT).distinct()
+    moves = known.join(returned, PRODUCT, "left_semi").groupBy(
         *PRODUCT, "invoice_date", (F.col("quantity") < 0).alias("is_return"), "invoice_number"
     ).agg(F.sum(units).alias("units"))
 

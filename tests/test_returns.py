@@ -81,3 +81,21 @@ def test_aggregates_over_earlier_rows(spark):
     for r in over_earlier(frame, ["g"], ["i"], total=("sum", value), least=("min", value), most=("max", value)).collect():
         earlier = [v for g, i, v in rows if g == r.g and i < r.i and v > 2]
         assert (r.total, r.least, r.most) == ((sum(earlier), min(earlier), max(earlier)) if earlier else (None, None, None))
+
+
+def test_products_never_returned_are_not_counted(spark, monkeypatch):
+    from patronage.operators import returns
+
+    counted, count = [], returns.over_earlier
+
+    def watch(rows, *args, **wanted):
+        counted.append({r.stock_code for r in rows.select("stock_code").distinct().collect()})
+        return count(rows, *args, **wanted)
+
+    monkeypatch.setattr(returns, "over_earlier", watch)
+    lines = spark.createDataFrame(
+        [(1, "kept", 5, "A"), (1, "back", 3, "A"), (1, "back", -2, "C1"), (2, "back", 4, "B")],
+        "customer_id int, stock_code string, quantity int, invoice_number string",
+    ).selectExpr("*", "timestamp_ntz'2023-01-01 09:00:00' invoice_date")
+    assert [(r.purchase_invoice, r.units) for r in returns.match_returns(lines).collect()] == [("A", 2)]
+    assert set().union(*counted) == {"back"}
