@@ -42,7 +42,7 @@ def recommend_products(lines: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF, k
     # Customers who bought much need longer lists, as what they have is taken out again.
     owned = stage(
         ratings.groupBy("customer_id").agg(F.collect_list("product").alias("owned"))
-        .withColumn("digits", F.length(F.hex(F.size("owned")))),
+        .withColumn("digits", F.length(F.bin(F.size("owned")))),
         "owned-products",
     )
     sizes = sorted(row["digits"] for row in owned.select("digits").distinct().collect())
@@ -52,7 +52,7 @@ def recommend_products(lines: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF, k
         userCol="customer_id", itemCol="product", ratingCol="rating", implicitPrefs=True, seed=7, **FACTORS
     ).fit(ratings)
     lists = reduce(DataFrame.union, [
-        model.recommendForUserSubset(owned.where(F.col("digits") == digits), k + 16**digits) for digits in sizes
+        model.recommendForUserSubset(owned.where(F.col("digits") == digits), k + 2**digits) for digits in sizes
     ])
     new = F.slice(F.array_except("recommendations.product", "owned"), 1, k)
     return (

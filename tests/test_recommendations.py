@@ -80,3 +80,18 @@ def test_recommendations_stay_within_the_products_of_similar_customers(spark):
     similar = [r for r in found if r.customer_id != 999]
     own = sum(r.stock_code.startswith("left" if r.customer_id % 2 else "right") for r in similar)
     assert own >= 0.9 * len(similar)
+
+
+def test_lists_are_at_most_twice_as_long_as_needed(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALSModel
+
+    asked, recommend = [], ALSModel.recommendForUserSubset
+
+    def watch(model, customers, length):
+        asked.append(length)
+        return recommend(model, customers, length)
+
+    monkeypatch.setattr(ALSModel, "recommendForUserSubset", watch)
+    rows = [(customer, f"p{(customer + n) % 30}", n, 1) for customer in range(20) for n in range(17)]
+    assert recommend_products(purchases(spark, rows), START + dt.timedelta(days=90), 5).count() == 20 * 5
+    assert max(asked) <= 5 + 2 * 17
