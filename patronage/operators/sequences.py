@@ -3,15 +3,15 @@
 Sequences grow by one product at a time.  For each customer and sequence only the
 earliest day on which it can end is kept, because any later purchase that could follow
 another ending can follow that one too.  A longer sequence is looked for only where both
-its beginning and its end are frequent, and is extended through a join on customer and
-product, so a customer with very many purchases is spread over the products they bought.
+its beginning and its end are frequent.  Products and sequences go by numbers, and a
+customer's days per common product lie in one row, so that little moves between tasks.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.session import stage
@@ -19,11 +19,6 @@ from patronage.session import stage
 SCHEMA = "sequence array<string>, customers long, share double"
 
 
-def _next_day() -> Column:
-    """The first of ``days`` after ``day``."""
-    return F.get(F.filter("days", lambda d: d > F.col("day")), F.lit(0))
-
-
 def purchase_sequences(lines: DataFrame, min_share: float = 0.1) -> DataFrame:
     """``sequence, customers, share`` of every sequence of two or more products that enough customers follow.
 
@@ -40,31 +35,44 @@ def purchase_sequences(lines: DataFrame, min_share: float = 0.1) -> DataFrame:
     )
     everyone = history.select("customer_id").distinct().count()
 
-    def frequent(reached: DataFrame) -> DataFrame:
-        counted = reached.groupBy("sequence").agg(F.count(F.lit(1)).alias("customers"))
-        return stage(counted.withColumn("share", F.col("customers") / F.lit(everyone)).where(F.col("share") >= min_share), "sequences")
+    def enough(reached: DataFrame, key: str) -> DataFrame:
+        counted = reached.groupBy(key).agg(F.count(F.lit(1)).alias("customers"))
+        return counted.withColumn("share", F.col("customers") / F.lit(everyone)).where(F.col("share") >= min_share)
 
-    reached = history.select("customer_id", F.array("stock_code").alias("sequence"), F.get("days", F.lit(0)).alias("day"))
-    found = frequent(reached)
-    common = found.select(F.get("sequence", F.lit(0)).alias("stock_code"))
-    history = stage(history.join(common, "stock_code", "left_semi"), "common-purchase-days")
+    number = F.monotonically_increasing_id()  # staged at once, so that it stays the same
+    products = stage(enough(history, "stock_code").select("stock_code", number.alias("product")), "common-products")
+    visits = stage(
+        history.join(F.broadcast(products), "stock_code").groupBy("customer_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("product", "days"))).alias("visits")),
+        "common-purchase-days",
+    )
+    reached = visits.select("customer_id", F.explode("visits").alias("number", "days")).select(
+        "customer_id", "number", F.get("days", F.lit(0)).alias("day")
+    )
+    found = products.select(F.col("product").alias("number"), F.array("stock_code").alias("sequence"))
     results = []
     while not found.isEmpty():
-        followers = reached.join(found, "sequence", "left_semi")
         if not results:
-            steps = followers.join(history, "customer_id")
+            longer = found.crossJoin(products)
         else:
             # Without its first product, a frequent sequence is frequent as well.
             ends = found.select(
                 F.slice("sequence", 1, F.size("sequence") - 1).alias("shared"), F.element_at("sequence", -1).alias("stock_code")
             )
-            longer = found.select("sequence", F.slice("sequence", 2, F.size("sequence") - 1).alias("shared")).join(ends, "shared")
-            steps = followers.join(longer.drop("shared"), "sequence").join(history, ["customer_id", "stock_code"])
+            begun = found.select("number", "sequence", F.slice("sequence", 2, F.size("sequence") - 1).alias("shared"))
+            longer = begun.join(ends, "shared").join(products, "stock_code")
+        candidates = stage(
+            longer.select("number", "product", F.concat("sequence", F.array("stock_code")).alias("sequence"), number.alias("next")),
+            "candidate-sequences",
+        )
+        next_day = F.get(F.filter(F.col("visits")[F.col("product")], lambda d: d > F.col("day")), F.lit(0))
         reached = stage(
-            steps.select("customer_id", F.concat("sequence", F.array("stock_code")).alias("sequence"), _next_day().alias("day"))
-            .where(F.col("day").isNotNull()),
+            reached.join(visits, "customer_id").join(F.broadcast(candidates.drop("sequence")), "number")
+            .select("customer_id", F.col("next").alias("number"), next_day.alias("day")).where(F.col("day").isNotNull()),
             "followed-sequences",
         )
-        found = frequent(reached)
-        results.append(found)
+        found = stage(
+            enough(reached, "number").join(candidates.select(F.col("next").alias("number"), "sequence"), "number"), "sequences"
+        )
+        results.append(found.select("sequence", "customers", "share"))
     return reduce(DataFrame.union, results, lines.sparkSession.createDataFrame([], SCHEMA))

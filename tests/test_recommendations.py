@@ -95,3 +95,18 @@ def test_lists_are_at_most_twice_as_long_as_needed(spark, monkeypatch):
     rows = [(customer, f"p{(customer + n) % 30}", n, 1) for customer in range(20) for n in range(17)]
     assert recommend_products(purchases(spark, rows), START + dt.timedelta(days=90), 5).count() == 20 * 5
     assert max(asked) <= 5 + 2 * 17
+
+
+def test_followed_sequences_move_as_numbers(spark, monkeypatch):
+    from patronage.operators import sequences
+
+    kinds, stage = {}, sequences.stage
+
+    def watch(df, label):
+        kinds.setdefault(label, set()).update(kind for _, kind in df.dtypes)
+        return stage(df, label)
+
+    monkeypatch.setattr(sequences, "stage", watch)
+    rows = [(customer, product, day, 1) for customer in range(4) for day, product in enumerate("abc")]
+    assert {tuple(r.sequence) for r in purchase_sequences(purchases(spark, rows)).collect()} == {tuple(s) for s in ("ab", "ac", "bc", "abc")}
+    assert kinds["followed-sequences"] == {"int", "bigint", "date"}
