@@ -23,6 +23,9 @@ from patronage.session import fresh_dir
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 STAGING_NULL = "\\N"
 
+#: Rows in one CSV file.  A file is read by one task, because quoted fields may span lines.
+ROWS_PER_FILE = 100_000
+
 WRITE_MODES = {"error": "errorifexists", "errorifexists": "errorifexists", "replace": "overwrite",
                "overwrite": "overwrite", "append": "append"}
 
@@ -146,8 +149,12 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "error", null_value: str | None = STAGING_NULL) -> None:
-    """Write CSV with a header in the staging dialect (doubled quotes, no trimming)."""
-    _mark_backslash(df, null_value).write.mode(_mode(mode)).options(**_csv_dialect(null_value)).csv(path)
+    """Write CSV with a header in the staging dialect (doubled quotes, no trimming).
+
+    ``path`` is a folder of files with at most ``ROWS_PER_FILE`` rows each, however few tasks write them.
+    """
+    writer = _mark_backslash(df, null_value).write.mode(_mode(mode)).options(**_csv_dialect(null_value))
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
