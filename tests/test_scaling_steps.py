@@ -1,24 +1,24 @@
-"""Steps whose size must not grow with a table: files read by one task, and what joins move.  Rows are made up."""
+"""Files that one task reads must not grow with the table.  Rows are made up."""
 
 from __future__ import annotations
 
-import datetime as dt
 import glob
 
-from patronage.plans import staging
+import pytest
+
+from patronage.plans import metric_jobs, staging
 from patronage.schemas import PURCHASE
 from patronage.sources import files
 
-START = dt.datetime(2023, 1, 1, 9)
-
 
-def test_an_export_by_one_task_is_cut_into_files(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("export", [staging.export_purchase_table, metric_jobs.export_purchases_csv])
+def test_an_export_by_one_task_is_cut_into_files(spark, tmp_path, monkeypatch, export):
     monkeypatch.setattr(files, "ROWS_PER_FILE", 10, raising=False)
     rows = spark.range(35).coalesce(1).selectExpr(
         "string(id) invoice_number", "'p' stock_code", "'a \"b\"\n, c ' detail", "1 quantity", "timestamp_ntz'2023-01-01 09:00:00' invoice_date",
         "1.250BD unit_price", "int(id) customer_id", "if(id % 2 = 0, '', null) country",
     )
-    staging.export_purchase_table(rows, f"{tmp_path}/out")
+    export(rows, f"{tmp_path}/out")
     assert len(glob.glob(f"{tmp_path}/out/*.csv")) == 4
     back = staging.read_purchase_export(spark, f"{tmp_path}/out")
     assert back.schema.names == PURCHASE.names
