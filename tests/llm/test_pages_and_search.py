@@ -64,6 +64,30 @@ def test_an_article_stays_whatever_is_wrapped_around_it():
             assert main_text(text_lines(start + story.format(article)), []) == "story"
 
 
+def test_neighbours_show_which_articles_are_template():
+    """Made-up pages whose teasers are article elements without any mark."""
+    teasers = "<section><article>Read this too</article><article>And this</article></section>"
+    one, two, lists = (text_lines(f"<nav>menu</nav>{x}") for x in (
+        f"<article><h1>One</h1><p>the first story</article>{teasers}", f"<article><h1>Two</h1><p>the second story</article>{teasers}",
+        "<article><h1>One</h1><p>the first story</article><article>a longer story than the first one</article>",
+    ))
+    assert (main_text(one, two), main_text(two, one)) == ("One the first story", "Two the second story")
+    assert main_text(one, one) == "One the first story"  # the same article at two addresses
+    assert main_text(lists, one) == "One the first story a longer story than the first one"
+
+
+def test_copies_of_a_page_without_an_article_keep_their_text(spark):
+    page = "<body><div>Site name</div><p>{}</p></body>"
+    pages = [(n, f"http://a.com/{n}", page.format(text)) for n, text in enumerate(["own", "own", "other", "other", "third"])]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        got = {r["page_id"]: r["text"] for r in extract_main_text(table).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == {0: "own", 1: "own", 2: "other", 3: "other", 4: "third"}
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_neighbours_match_the_statement(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
